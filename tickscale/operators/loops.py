@@ -1,0 +1,578 @@
+"""Worker-side loops of the ordered scans.
+
+Every function here runs inside a Spark task, over the Arrow batches of one
+partition that Spark has hash-partitioned by ``(instrument, grp)`` and sorted
+by ``seq``. ``grp`` numbers a group of scales of the ladder: each tick
+crosses the shuffle once per group rather than once per scale, and the loop
+applies it to every scale of its group. A group is a contiguous run of rows;
+its state is a handful of numbers per scale, carried from row to row and from
+batch to batch, and reset when the group changes. Memory stays constant
+however long a series is.
+
+The module depends on pyarrow only, so it can be shipped to executors by
+value; it never imports Spark.
+
+Rules, in doubles and evaluated left to right as written:
+
+* overshoot (live detector): state (direction d, prev_ext p, ext e, price).
+  First tick: d = 1, p = x*(1.0 - k/100) with k = 1 (the fixed 1% seed) or
+  the series' scale, e = x. Later, with os = 100*(x-p)/p/s and
+  ed = 100*(x-e)/e/s: reverse when os*ed < 0 and abs(ed) > 1.0
+  (d = -d, p = e, e = x); else extend when (x-e)*d >= 1e-8 (e = x); else
+  hold. price = x always.
+* classic (textbook detector): mode UP/DOWN and x_ext, inclusive threshold.
+* magnitude (older detector): adds the largest overshoot max_os and the
+  current distance from the extremum ext_dist.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+
+# Smallest gain that makes a price a new extremum of the live detector.
+EXTEND_STEP = 1e-8
+# Rows gathered before a batch is sent back to Spark.
+OUT_BATCH = 8192
+
+INT32 = pa.int32()
+INT64 = pa.int64()
+FLOAT64 = pa.float64()
+BOOL = pa.bool_()
+STRING = pa.string()
+
+
+def _values(batch: pa.RecordBatch, name: str) -> list:
+    return batch.column(batch.schema.get_field_index(name)).to_pylist()
+
+
+def _column(batch: pa.RecordBatch, name: str) -> pa.Array:
+    return batch.column(batch.schema.get_field_index(name))
+
+
+def _take(batch: pa.RecordBatch, names, rows: list[int]) -> list[pa.Array]:
+    take = pa.array(rows, type=INT64)
+    return [_column(batch, n).take(take) for n in names]
+
+
+class _Rows:
+    """Output rows built column by column from Python values."""
+
+    def __init__(self, spec: list[tuple[str, pa.DataType]]):
+        self.spec = spec
+        self.cols: dict[str, list] = {name: [] for name, _ in spec}
+
+    def __len__(self) -> int:
+        return len(self.cols[self.spec[0][0]])
+
+    def batch(self, time_type: pa.DataType) -> pa.RecordBatch:
+        arrays = []
+        for name, typ in self.spec:
+            if typ == "time":
+                arrays.append(pa.array(self.cols[name], INT64).cast(time_type))
+            else:
+                arrays.append(pa.array(self.cols[name], typ))
+        out = pa.RecordBatch.from_arrays(arrays, names=[name for name, _ in self.spec])
+        self.cols = {name: [] for name, _ in self.spec}
+        return out
+
+
+LAST_SPEC = [
+    ("instrument", STRING), ("scale", FLOAT64), ("seq", INT64), ("time", "time"),
+    ("direction", INT32), ("prev_ext", FLOAT64), ("ext", FLOAT64), ("price", FLOAT64),
+]
+TREND_SPEC = [
+    ("instrument", STRING), ("scale", FLOAT64), ("start_seq", INT64), ("start_time", "time"),
+    ("direction", INT32), ("start_price", FLOAT64), ("prev_ext", FLOAT64), ("end_seq", INT64),
+    ("ticks", INT64), ("final_ext", FLOAT64), ("complete", BOOL), ("initial", BOOL),
+]
+STATE_NAMES = ["instrument", "scale", "seq", "time", "direction", "prev_ext", "ext", "price"]
+
+
+def overshoot_loop(
+    batches: Iterator[pa.RecordBatch],
+    *,
+    groups: list[list[float]],
+    seed_scaled: bool = False,
+    emit: str = "all",
+    flags: bool = False,
+    distances: bool = False,
+    event_seq: bool = False,
+    stateful: bool = False,
+) -> Iterator[pa.RecordBatch]:
+    """Apply the live overshoot rule to sorted groups of series.
+
+    Input columns: instrument, grp, seq, time, mid; with ``stateful`` also
+    kind (0 for a stored state row, 1 for a tick), scale, and s_direction,
+    s_prev_ext, s_ext, s_price for stored rows. A stored row sets the state
+    of its series; a series applies only ticks above the latest seq it has
+    applied, so repeats and already applied ticks are skipped. Stored rows
+    whose scale is in no group (``grp`` -1) are kept as they are.
+
+    emit:
+      all      every applied tick's state (id columns, direction, prev_ext,
+               ext, price; ``flags`` adds is_event, is_initial, changed;
+               ``distances`` adds os and e_dist from the prior state;
+               ``event_seq`` adds dc_seq, the seq of the latest event at
+               or before the state)
+      changed  only states that differ from the series' previous state
+      events   only first states and direction flips, with is_initial
+      last     one row per series: its final state (a stored row if no
+               tick was applied after it)
+      trends   one row per trend between consecutive events
+    """
+    want_all = emit == "all"
+    want_changed = emit == "changed"
+    want_events = emit == "events"
+    want_last = emit == "last"
+    want_trends = emit == "trends"
+    per_row = want_all or want_changed or want_events
+    need_time = want_last or want_trends
+    keep_initial = flags or want_events
+
+    key_inst = None
+    key_grp = None
+    sc: list[float] = []
+    k = 0
+    have: list[bool] = []
+    d: list[int] = []
+    p: list[float] = []
+    e: list[float] = []
+    pr: list[float] = []
+    last: list = []
+    last_t: list = []
+    ev_seq: list = []
+    factor: list[float] = []
+    # open trends, per scale
+    t_open: list[bool] = []
+    t_start: list = []
+    t_time: list = []
+    t_dir: list = []
+    t_price: list = []
+    t_prev: list = []
+    t_end: list = []
+    t_ticks: list = []
+    t_ext: list = []
+    t_init: list = []
+
+    rows_out = _Rows(LAST_SPEC if want_last else TREND_SPEC)
+    time_type = None
+
+    def close_trend(j: int, complete: bool) -> None:
+        c = rows_out.cols
+        c["instrument"].append(key_inst)
+        c["scale"].append(sc[j])
+        c["start_seq"].append(t_start[j])
+        c["start_time"].append(t_time[j])
+        c["direction"].append(t_dir[j])
+        c["start_price"].append(t_price[j])
+        c["prev_ext"].append(t_prev[j])
+        c["end_seq"].append(t_end[j])
+        c["ticks"].append(t_ticks[j])
+        c["final_ext"].append(t_ext[j])
+        c["complete"].append(complete)
+        c["initial"].append(t_init[j])
+
+    def flush_group() -> None:
+        if key_inst is None:
+            return
+        for j in range(k):
+            if want_last and have[j]:
+                c = rows_out.cols
+                c["instrument"].append(key_inst)
+                c["scale"].append(sc[j])
+                c["seq"].append(last[j])
+                c["time"].append(last_t[j])
+                c["direction"].append(d[j])
+                c["prev_ext"].append(p[j])
+                c["ext"].append(e[j])
+                c["price"].append(pr[j])
+            elif want_trends and t_open[j]:
+                close_trend(j, False)
+
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        if time_type is None:
+            time_type = batch.schema.field("time").type
+        inst = _values(batch, "instrument")
+        grps = _values(batch, "grp")
+        seqs = _values(batch, "seq")
+        mids = _values(batch, "mid")
+        times = _column(batch, "time").cast(INT64).to_pylist() if need_time or stateful else None
+        if stateful:
+            kinds = _values(batch, "kind")
+            s_scale = _values(batch, "scale")
+            s_dir = _values(batch, "s_direction")
+            s_prev = _values(batch, "s_prev_ext")
+            s_ext = _values(batch, "s_ext")
+            s_price = _values(batch, "s_price")
+
+        rows: list[int] = []
+        o_s: list[float] = []
+        o_d: list[int] = []
+        o_p: list[float] = []
+        o_e: list[float] = []
+        o_x: list[float] = []
+        o_event: list[bool] = []
+        o_initial: list[bool] = []
+        o_changed: list[bool] = []
+        o_os: list = []
+        o_ed: list = []
+        o_dc: list = []
+
+        for i in range(n):
+            g = grps[i]
+            if g < 0:
+                # a stored series outside the ladder: kept unchanged
+                if want_last:
+                    c = rows_out.cols
+                    c["instrument"].append(inst[i])
+                    c["scale"].append(s_scale[i])
+                    c["seq"].append(seqs[i])
+                    c["time"].append(times[i])
+                    c["direction"].append(s_dir[i])
+                    c["prev_ext"].append(s_prev[i])
+                    c["ext"].append(s_ext[i])
+                    c["price"].append(s_price[i])
+                continue
+            k_i = inst[i]
+            if g != key_grp or k_i != key_inst:
+                flush_group()
+                key_inst = k_i
+                key_grp = g
+                sc = groups[g]
+                k = len(sc)
+                have = [False] * k
+                d = [0] * k
+                p = [0.0] * k
+                e = [0.0] * k
+                pr = [0.0] * k
+                last = [None] * k
+                last_t = [None] * k
+                ev_seq = [None] * k
+                factor = [(1.0 - s / 100) if seed_scaled else (1.0 - 1.0 / 100) for s in sc]
+                if want_trends:
+                    t_open = [False] * k
+                    t_start = [0] * k
+                    t_time = [0] * k
+                    t_dir = [0] * k
+                    t_price = [0.0] * k
+                    t_prev = [0.0] * k
+                    t_end = [0] * k
+                    t_ticks = [0] * k
+                    t_ext = [0.0] * k
+                    t_init = [False] * k
+            q = seqs[i]
+            if stateful and kinds[i] == 0:
+                j = sc.index(s_scale[i])
+                d[j] = s_dir[i]
+                p[j] = s_prev[i]
+                e[j] = s_ext[i]
+                pr[j] = s_price[i]
+                have[j] = True
+                last[j] = q
+                last_t[j] = times[i]
+                continue
+            x = mids[i]
+            t_i = times[i] if times is not None else None
+            for j in range(k):
+                lq = last[j]
+                if lq is not None and q <= lq:
+                    continue
+                last[j] = q
+                last_t[j] = t_i
+                s = sc[j]
+                if not have[j]:
+                    dj = 1
+                    pj = x * factor[j]
+                    ej = x
+                    have[j] = True
+                    event = True
+                    initial = True
+                    changed = True
+                    os_ = ed = None
+                else:
+                    dj = d[j]
+                    pj = p[j]
+                    ej = e[j]
+                    os_ = 100 * (x - pj) / pj / s
+                    ed = 100 * (x - ej) / ej / s
+                    initial = False
+                    if os_ * ed < 0 and abs(ed) > 1.0:
+                        dj = -dj
+                        pj = ej
+                        ej = x
+                        event = True
+                        changed = True
+                    elif (x - ej) * dj >= EXTEND_STEP:
+                        ej = x
+                        event = False
+                        changed = True
+                    else:
+                        event = False
+                        changed = x != pr[j]
+                d[j] = dj
+                p[j] = pj
+                e[j] = ej
+                pr[j] = x
+                if event:
+                    ev_seq[j] = q
+                if per_row:
+                    if want_all or (want_changed and changed) or (want_events and event):
+                        rows.append(i)
+                        o_s.append(s)
+                        o_d.append(dj)
+                        o_p.append(pj)
+                        o_e.append(ej)
+                        o_x.append(x)
+                        if keep_initial:
+                            o_initial.append(initial)
+                        if flags:
+                            o_event.append(event)
+                            o_changed.append(changed)
+                        if distances:
+                            o_os.append(os_)
+                            o_ed.append(ed)
+                        if event_seq:
+                            o_dc.append(ev_seq[j])
+                elif want_trends:
+                    if event:
+                        if t_open[j]:
+                            close_trend(j, True)
+                        t_open[j] = True
+                        t_start[j] = q
+                        t_time[j] = t_i
+                        t_dir[j] = dj
+                        t_price[j] = x
+                        t_prev[j] = pj
+                        t_init[j] = initial
+                        t_ticks[j] = 1
+                    else:
+                        t_ticks[j] += 1
+                    t_end[j] = q
+                    t_ext[j] = ej
+
+        if per_row:
+            if not rows:
+                continue
+            inst_col, seq_col, time_col = _take(batch, ("instrument", "seq", "time"), rows)
+            arrays = [
+                inst_col, pa.array(o_s, FLOAT64), seq_col, time_col,
+                pa.array(o_d, INT32), pa.array(o_p, FLOAT64), pa.array(o_e, FLOAT64), pa.array(o_x, FLOAT64),
+            ]
+            names = list(STATE_NAMES)
+            if flags:
+                arrays += [pa.array(o_event, BOOL), pa.array(o_initial, BOOL), pa.array(o_changed, BOOL)]
+                names += ["is_event", "is_initial", "changed"]
+            elif want_events:
+                arrays.append(pa.array(o_initial, BOOL))
+                names.append("is_initial")
+            if distances:
+                arrays += [pa.array(o_os, FLOAT64), pa.array(o_ed, FLOAT64)]
+                names += ["os", "e_dist"]
+            if event_seq:
+                arrays.append(pa.array(o_dc, INT64))
+                names.append("dc_seq")
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+        elif len(rows_out) >= OUT_BATCH:
+            yield rows_out.batch(time_type)
+
+    if not per_row:
+        flush_group()
+        if time_type is not None and len(rows_out) > 0:
+            yield rows_out.batch(time_type)
+
+
+def classic_loop(
+    batches: Iterator[pa.RecordBatch], *, groups: list[list[float]], emit: str = "all"
+) -> Iterator[pa.RecordBatch]:
+    """Apply the textbook directional-change rule to sorted groups of series.
+
+    Input columns: instrument, grp, seq, time, mid. Start in mode UP with
+    x_ext = x; then the first matching case: DOWN and x > x_ext: x_ext = x;
+    DOWN and 100*(x_ext-x)/x_ext >= s: mode UP, x_ext = x; UP and x < x_ext:
+    x_ext = x; UP and 100*(x-x_ext)/x_ext >= s: mode DOWN, x_ext = x; else
+    unchanged. The mode names the awaited move: DOWN tracks a maximum.
+
+    emit ``all`` returns every state (mode, x_ext, x); ``switches`` only
+    the rows whose mode differs from the series' previous row.
+    """
+    want_all = emit == "all"
+    key_inst = None
+    key_grp = None
+    sc: list[float] = []
+    k = 0
+    up: list[bool] = []
+    x_ext: list[float] = []
+    last_seq = None
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        inst = _values(batch, "instrument")
+        grps = _values(batch, "grp")
+        seqs = _values(batch, "seq")
+        mids = _values(batch, "mid")
+        rows: list[int] = []
+        o_s: list[float] = []
+        o_mode: list[str] = []
+        o_ext: list[float] = []
+        o_x: list[float] = []
+        for i in range(n):
+            g = grps[i]
+            k_i = inst[i]
+            x = mids[i]
+            if g != key_grp or k_i != key_inst:
+                key_inst = k_i
+                key_grp = g
+                sc = groups[g]
+                k = len(sc)
+                up = [True] * k
+                x_ext = [x] * k
+                last_seq = seqs[i]
+                if want_all:
+                    for j in range(k):
+                        rows.append(i)
+                        o_s.append(sc[j])
+                        o_mode.append("UP")
+                        o_ext.append(x)
+                        o_x.append(x)
+                continue
+            q = seqs[i]
+            if q <= last_seq:
+                continue
+            last_seq = q
+            for j in range(k):
+                s = sc[j]
+                xe = x_ext[j]
+                switched = False
+                if not up[j]:
+                    if x > xe:
+                        x_ext[j] = x
+                    elif 100 * (xe - x) / xe >= s:
+                        up[j] = True
+                        x_ext[j] = x
+                        switched = True
+                else:
+                    if x < xe:
+                        x_ext[j] = x
+                    elif 100 * (x - xe) / xe >= s:
+                        up[j] = False
+                        x_ext[j] = x
+                        switched = True
+                if want_all or switched:
+                    rows.append(i)
+                    o_s.append(s)
+                    o_mode.append("UP" if up[j] else "DOWN")
+                    o_ext.append(x_ext[j])
+                    o_x.append(x)
+        if not rows:
+            continue
+        inst_col, seq_col, time_col = _take(batch, ("instrument", "seq", "time"), rows)
+        arrays = [
+            inst_col, pa.array(o_s, FLOAT64), seq_col, time_col,
+            pa.array(o_mode, STRING), pa.array(o_ext, FLOAT64), pa.array(o_x, FLOAT64),
+        ]
+        yield pa.RecordBatch.from_arrays(arrays, names=["instrument", "scale", "seq", "time", "mode", "x_ext", "x"])
+
+
+def magnitude_loop(batches: Iterator[pa.RecordBatch], *, groups: list[list[float]]) -> Iterator[pa.RecordBatch]:
+    """Apply the older overshoot rule, which tracks the largest overshoot.
+
+    First tick: direction 1, prev_ext = x*(1.0-s/100), ext = x, max_os = 1.0,
+    ext_dist = 0.0. Later, with os and ed as in the live rule: reverse as in
+    the live rule (max_os = 1.0, ext_dist = 0.0); else if abs(os) > max_os:
+    ext = x, max_os = abs(os), ext_dist = 0.0; else ext_dist =
+    abs(100*(x-ext)/ext/s). Because max_os resets to 1 and ignores the sign,
+    ext can move against the trend; that behaviour is kept.
+    """
+    key_inst = None
+    key_grp = None
+    sc: list[float] = []
+    k = 0
+    d: list[int] = []
+    p: list[float] = []
+    e: list[float] = []
+    mx: list[float] = []
+    last_seq = None
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        inst = _values(batch, "instrument")
+        grps = _values(batch, "grp")
+        seqs = _values(batch, "seq")
+        mids = _values(batch, "mid")
+        rows: list[int] = []
+        o_s: list[float] = []
+        o_d: list[int] = []
+        o_p: list[float] = []
+        o_e: list[float] = []
+        o_max: list[float] = []
+        o_dist: list[float] = []
+        for i in range(n):
+            g = grps[i]
+            k_i = inst[i]
+            x = mids[i]
+            q = seqs[i]
+            if g != key_grp or k_i != key_inst:
+                key_inst = k_i
+                key_grp = g
+                sc = groups[g]
+                k = len(sc)
+                d = [1] * k
+                p = [x * (1.0 - s / 100) for s in sc]
+                e = [x] * k
+                mx = [1.0] * k
+                last_seq = q
+                for j in range(k):
+                    rows.append(i)
+                    o_s.append(sc[j])
+                    o_d.append(1)
+                    o_p.append(p[j])
+                    o_e.append(x)
+                    o_max.append(1.0)
+                    o_dist.append(0.0)
+                continue
+            if q <= last_seq:
+                continue
+            last_seq = q
+            for j in range(k):
+                s = sc[j]
+                pj = p[j]
+                ej = e[j]
+                os_ = 100 * (x - pj) / pj / s
+                ed = 100 * (x - ej) / ej / s
+                if os_ * ed < 0 and abs(ed) > 1.0:
+                    d[j] = -d[j]
+                    p[j] = ej
+                    e[j] = x
+                    mx[j] = 1.0
+                    dist = 0.0
+                elif abs(os_) > mx[j]:
+                    e[j] = x
+                    mx[j] = abs(os_)
+                    dist = 0.0
+                else:
+                    dist = abs(100 * (x - ej) / ej / s)
+                rows.append(i)
+                o_s.append(s)
+                o_d.append(d[j])
+                o_p.append(p[j])
+                o_e.append(e[j])
+                o_max.append(mx[j])
+                o_dist.append(dist)
+        if not rows:
+            continue
+        inst_col, seq_col, time_col = _take(batch, ("instrument", "seq", "time"), rows)
+        arrays = [
+            inst_col, pa.array(o_s, FLOAT64), seq_col, time_col,
+            pa.array(o_d, INT32), pa.array(o_p, FLOAT64), pa.array(o_e, FLOAT64),
+            pa.array(o_max, FLOAT64), pa.array(o_dist, FLOAT64),
+        ]
+        yield pa.RecordBatch.from_arrays(
+            arrays, names=["instrument", "scale", "seq", "time", "direction", "prev_ext", "ext", "max_os", "ext_dist"]
+        )
