@@ -43,15 +43,48 @@ def series_window(order: str = "seq") -> Window:
     return Window.partitionBy(*SERIES).orderBy(order)
 
 
+# Width of the order ranges a per-series window is cut into, so one busy
+# series is spread over many tasks instead of one.
+ORDER_CHUNK = 1 << 20
+
+
+def with_previous(
+    rows: DataFrame, fields, order: str = "seq", keys=SERIES, chunk: int = ORDER_CHUNK
+) -> DataFrame:
+    """Add ``_prev``: a struct of ``fields`` from the row with the next lower ``order`` of the same ``keys``.
+
+    ``_prev`` is null on the first row of each key. A plain ``lag`` over the
+    key would put a busy key, which can hold a large share of all rows, into
+    a single task. Here the order is cut into ranges of ``chunk`` values:
+    ``lag`` runs within each (key, range), and the first row of a range takes
+    the last row of the nearest earlier non-empty range from a small table
+    of one row per (key, range). The result equals the plain ``lag``.
+    ``order`` must be unique within a key.
+    """
+    keys = list(keys)
+    fields = list(fields)
+    packed = F.struct(*fields)
+    ranged = rows.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)))
+    inner = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    ends = ranged.groupBy(*keys, "_chunk").agg(F.max_by(packed, F.col(order)).alias("_end"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk")
+    carried = ends.select(*keys, "_chunk", F.lag("_end").over(earlier).alias("_carry"))
+    lagged = ranged.withColumn("_inner", F.lag(packed).over(inner))
+    joined = lagged.join(carried, [*keys, "_chunk"], "left")
+    return joined.withColumn("_prev", F.coalesce(F.col("_inner"), F.col("_carry"))).drop(
+        "_chunk", "_inner", "_carry"
+    )
+
+
 def drop_unchanged(states: DataFrame, order: str = "seq") -> DataFrame:
     """Keep a state when it differs from its series' previous state in any field.
 
     Only consecutive repeats are dropped; the first state of a series is
     kept. Fields are compared exactly.
     """
-    w = series_window(order)
-    prev = F.lag(F.struct(*STATE_FIELDS)).over(w)
-    return states.filter(prev.isNull() | ~F.struct(*STATE_FIELDS).eqNullSafe(prev))
+    prev = with_previous(states, STATE_FIELDS, order)
+    changed = F.col("_prev").isNull() | ~F.struct(*STATE_FIELDS).eqNullSafe(F.col("_prev"))
+    return prev.filter(changed).drop("_prev")
 
 
 def direction_flips(rows: DataFrame, order: str = "seq") -> DataFrame:
@@ -60,13 +93,13 @@ def direction_flips(rows: DataFrame, order: str = "seq") -> DataFrame:
     Adds ``is_initial``. The stored direction starts at 0, so the first row
     of a series always opens with an event.
     """
-    w = series_window(order)
-    prev_dir = F.lag("direction", 1, 0).over(w)
+    prev = with_previous(rows, ["direction"], order)
+    prev_dir = F.coalesce(F.col("_prev.direction"), F.lit(0))
     return (
-        rows.withColumn("_prev_dir", prev_dir)
+        prev.withColumn("_prev_dir", prev_dir)
         .filter(F.col("direction") != F.col("_prev_dir"))
         .withColumn("is_initial", F.col("_prev_dir") == 0)
-        .drop("_prev_dir")
+        .drop("_prev_dir", "_prev")
     )
 
 
