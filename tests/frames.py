@@ -13,19 +13,23 @@ TABLES = (
 )
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+def duck(tables_dir: str, sql: str, views: dict[str, str] | None = None) -> pd.DataFrame:
+    """Run ``sql`` in DuckDB over the tables of ``tables_dir``; ``views`` replaces tables by statements."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables_dir}/{name}.parquet'")
+    for name, statement in (views or {}).items():
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS {statement}")
     return con.sql(sql).df()
 
 
 def _normal(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
+    # DuckDB hands a null double to pandas as NaN, so NaN and null compare equal
     if isinstance(value, float) and math.isnan(value):
-        return "NaN"
+        return None
     if isinstance(value, pd.Timestamp):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
@@ -67,4 +71,4 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, columns=None,
 
 
 def to_pandas(df) -> pd.DataFrame:
-    return pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns)
+    return pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns, dtype=object)

@@ -102,7 +102,8 @@ def quote_fields(raw: DataFrame) -> DataFrame:
         .otherwise(F.json_object_keys(value).isNotNull()),
         F.lit(False),
     )
-    raw_time = j.getField("time")
+    # Partial results of a truncated payload are not read: such a value is no object.
+    raw_time = F.when(is_object, j.getField("time"))
     time_is_string = raw_time.isNotNull() & (
         raw_time.rlike(TIME_PATTERN)
         | (F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.time", "variant")) == F.lit("STRING"))
@@ -114,8 +115,8 @@ def quote_fields(raw: DataFrame) -> DataFrame:
             corrupt, F.json_array_length(F.get_json_object(value, f"$.{name}"))
         )
 
-    bids = j.getField("bids")
-    asks = j.getField("asks")
+    bids = F.when(is_object, j.getField("bids"))
+    asks = F.when(is_object, j.getField("asks"))
     bids_len = side_length("bids")
     asks_len = side_length("asks")
     levels_ok = bids.isNotNull() & asks.isNotNull() & F.forall(bids, level_ok) & F.forall(asks, level_ok)
@@ -266,7 +267,7 @@ def _decode(raw: DataFrame, schema: str, fields: list[tuple[str, str]], distinct
         *[F.col(f"_j.{name}").alias(alias) for name, alias in fields],
         "key",
     )
-    return decoded.dropDuplicates(list(distinct_on))
+    return decoded if distinct_on is None else decoded.dropDuplicates(list(distinct_on))
 
 
 def decode_overshoots(raw: DataFrame, distinct_on=("kafka_partition", "offset")) -> DataFrame:
@@ -277,6 +278,8 @@ def decode_overshoots(raw: DataFrame, distinct_on=("kafka_partition", "offset"))
     a readable scale. The series comes from the key. Repeated deliveries
     (same ``distinct_on``) count once; in a topic dump that is
     ``(kafka_partition, offset)``, in a written feed ``(key, offset)``.
+    ``distinct_on=None`` keeps every good message, for streams whose next
+    stage skips repeats itself.
     """
     fields = [("scale", "payload_scale"), ("prevExt", "prev_ext"), ("ext", "ext"), ("price", "price")]
     return _decode(raw, OVERSHOOT_SCHEMA, fields, distinct_on).drop("payload_scale")

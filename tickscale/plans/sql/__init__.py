@@ -13,7 +13,10 @@ import re
 from pathlib import Path
 
 HERE = Path(__file__).resolve().parent
-BASES = ("overshoot_states", "classic_states", "magnitude_states", "scaled_seed_states", "ladder_states")
+BASES = (
+    "overshoot_states", "classic_states", "magnitude_states", "scaled_seed_states", "ladder_states",
+    "parsed_quotes", "decoded_feeds",
+)
 
 
 def _strip(text: str) -> str:
