@@ -132,8 +132,7 @@ def quote_fields(raw: DataFrame) -> DataFrame:
         .when(time.isNull(), F.lit("bad_time"))
         .when(~((bid + ask) / F.lit(2.0) > F.lit(0.0)), F.lit("bad_mid"))
     )
-    return parsed.select(
-        *raw.columns,
+    derived = F.struct(
         F.when(is_object, j.getField("type")).alias("msg_type"),
         F.when(is_object & time_is_string, raw_time).alias("time_text"),
         time.alias("time"),
@@ -144,6 +143,11 @@ def quote_fields(raw: DataFrame) -> DataFrame:
         is_object.alias("is_object"),
         error.alias("error"),
     )
+    # The parsed fields leave through a generator: Catalyst pushes a filter
+    # on them into a projection by substituting their definitions, which
+    # would repeat the JSON parse once per reference, but it never pushes a
+    # filter on generated columns below the generator.
+    return parsed.select(*raw.columns, F.inline(F.array(derived)))
 
 
 def parse_quotes(raw: DataFrame, on_error: str = "fail") -> DataFrame:
