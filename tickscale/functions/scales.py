@@ -18,6 +18,9 @@ DEFAULT_LADDER = "default"
 # A ladder is a handful of thresholds; far more than this is a mistake in the
 # table, and the fan-out multiplies every tick by the ladder's length.
 MAX_LADDER = 1000
+# Valid ladders read at once by the ladder comparison; their scales become
+# literals of the plan and a broadcast table, so their number is bounded.
+MAX_LADDERS = 100
 
 
 def check_scales(scales) -> list[float]:
@@ -78,6 +81,8 @@ def ladder_scales(scale_sets: DataFrame, ladder: str = DEFAULT_LADDER) -> list[f
     )
     if not rows:
         raise ValueError(f"ladder {ladder!r} not found")
+    if len(rows) > MAX_LADDER:
+        raise ValueError(f"ladder {ladder!r} holds more than {MAX_LADDER} entries")
     rows.sort(key=lambda r: r["position"])
     usable: list[float] = []
     for r in rows:
@@ -87,14 +92,20 @@ def ladder_scales(scale_sets: DataFrame, ladder: str = DEFAULT_LADDER) -> list[f
 
 
 def valid_ladders(scale_sets: DataFrame) -> dict[str, list[float]]:
-    """Every ladder that passes :func:`validate_scales`, with its scales."""
+    """Every ladder that passes :func:`validate_scales`, with its scales.
+
+    At most ``MAX_LADDERS * MAX_LADDER`` scales in all are read; more is an
+    error rather than a silent cut.
+    """
     good = validate_scales(scale_sets).filter("valid").select("ladder")
     rows = (
         scale_sets.join(good, "ladder", "left_semi")
         .select("ladder", "position", "scale")
-        .limit(100 * MAX_LADDER + 1)
+        .limit(MAX_LADDERS * MAX_LADDER + 1)
         .collect()
     )
+    if len(rows) > MAX_LADDERS * MAX_LADDER:
+        raise ValueError(f"more than {MAX_LADDERS * MAX_LADDER} scales in valid ladders")
     ladders: dict[str, list] = {}
     for r in sorted(rows, key=lambda r: (r["ladder"], r["position"])):
         ladders.setdefault(r["ladder"], []).append(r["scale"])

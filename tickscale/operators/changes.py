@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickscale.session import ensure_checkpoint_dir
+
 SERIES = ("instrument", "scale")
 STATE_FIELDS = ("direction", "prev_ext", "ext", "price")
 DAY_MICROS = 86_400_000_000
@@ -49,7 +51,12 @@ ORDER_CHUNK = 1 << 20
 
 
 def with_previous(
-    rows: DataFrame, fields, order: str = "seq", keys=SERIES, chunk: int = ORDER_CHUNK
+    rows: DataFrame,
+    fields,
+    order: str = "seq",
+    keys=SERIES,
+    chunk: int = ORDER_CHUNK,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``_prev``: a struct of ``fields`` from the row with the next lower ``order`` of the same ``keys``.
 
@@ -60,7 +67,15 @@ def with_previous(
     the last row of the nearest earlier non-empty range from a small table
     of one row per (key, range). The result equals the plain ``lag``.
     ``order`` must be unique within a key.
+
+    The rows feed both the ranges and the small table, so with
+    ``materialize`` they are first written once to the checkpoint folder
+    and read twice from there, instead of being computed twice; pass
+    ``materialize=False`` for rows that are a stored table already.
     """
+    if materialize:
+        ensure_checkpoint_dir(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
     keys = list(keys)
     fields = list(fields)
     packed = F.struct(*fields)
@@ -87,13 +102,13 @@ def drop_unchanged(states: DataFrame, order: str = "seq") -> DataFrame:
     return prev.filter(changed).drop("_prev")
 
 
-def direction_flips(rows: DataFrame, order: str = "seq") -> DataFrame:
+def direction_flips(rows: DataFrame, order: str = "seq", materialize: bool = True) -> DataFrame:
     """Rows whose direction differs from the series' previous row, plus each series' first.
 
     Adds ``is_initial``. The stored direction starts at 0, so the first row
     of a series always opens with an event.
     """
-    prev = with_previous(rows, ["direction"], order)
+    prev = with_previous(rows, ["direction"], order, materialize=materialize)
     prev_dir = F.coalesce(F.col("_prev.direction"), F.lit(0))
     return (
         prev.withColumn("_prev_dir", prev_dir)

@@ -99,6 +99,7 @@ def overshoot_loop(
     flags: bool = False,
     distances: bool = False,
     event_seq: bool = False,
+    gaps: bool = False,
     stateful: bool = False,
 ) -> Iterator[pa.RecordBatch]:
     """Apply the live overshoot rule to sorted groups of series.
@@ -115,7 +116,9 @@ def overshoot_loop(
                ext, price; ``flags`` adds is_event, is_initial, changed;
                ``distances`` adds os and e_dist from the prior state;
                ``event_seq`` adds dc_seq, the seq of the latest event at
-               or before the state)
+               or before the state; ``gaps`` adds prev_reversal_time,
+               the time of the series' previous event when that event was
+               a reversal, else null)
       changed  only states that differ from the series' previous state
       events   only first states and direction flips, with is_initial
       last     one row per series: its final state (a stored row if no
@@ -128,7 +131,7 @@ def overshoot_loop(
     want_last = emit == "last"
     want_trends = emit == "trends"
     per_row = want_all or want_changed or want_events
-    need_time = want_last or want_trends
+    need_time = want_last or want_trends or gaps
     keep_initial = flags or want_events
 
     key_inst = None
@@ -143,6 +146,8 @@ def overshoot_loop(
     last: list = []
     last_t: list = []
     ev_seq: list = []
+    ev_time: list = []
+    ev_rev: list = []
     factor: list[float] = []
     # open trends, per scale
     t_open: list[bool] = []
@@ -222,6 +227,7 @@ def overshoot_loop(
         o_os: list = []
         o_ed: list = []
         o_dc: list = []
+        o_gap: list = []
 
         for i in range(n):
             g = grps[i]
@@ -253,6 +259,8 @@ def overshoot_loop(
                 last = [None] * k
                 last_t = [None] * k
                 ev_seq = [None] * k
+                ev_time = [None] * k
+                ev_rev = [False] * k
                 factor = [(1.0 - s / 100) if seed_scaled else (1.0 - 1.0 / 100) for s in sc]
                 if want_trends:
                     t_open = [False] * k
@@ -318,8 +326,11 @@ def overshoot_loop(
                 p[j] = pj
                 e[j] = ej
                 pr[j] = x
+                prior_rev_time = ev_time[j] if ev_rev[j] else None
                 if event:
                     ev_seq[j] = q
+                    ev_time[j] = t_i
+                    ev_rev[j] = not initial
                 if per_row:
                     if want_all or (want_changed and changed) or (want_events and event):
                         rows.append(i)
@@ -338,6 +349,8 @@ def overshoot_loop(
                             o_ed.append(ed)
                         if event_seq:
                             o_dc.append(ev_seq[j])
+                        if gaps:
+                            o_gap.append(prior_rev_time)
                 elif want_trends:
                     if event:
                         if t_open[j]:
@@ -376,6 +389,9 @@ def overshoot_loop(
             if event_seq:
                 arrays.append(pa.array(o_dc, INT64))
                 names.append("dc_seq")
+            if gaps:
+                arrays.append(pa.array(o_gap, INT64).cast(time_type))
+                names.append("prev_reversal_time")
             yield pa.RecordBatch.from_arrays(arrays, names=names)
         elif len(rows_out) >= OUT_BATCH:
             yield rows_out.batch(time_type)

@@ -96,6 +96,7 @@ def overshoot_scan(
     flags: bool = False,
     distances: bool = False,
     event_seq: bool = False,
+    gaps: bool = False,
     initial_state: DataFrame | None = None,
     scales_per_task: int = SCALES_PER_TASK,
 ) -> DataFrame:
@@ -167,6 +168,10 @@ def overshoot_scan(
         if emit not in ("all", "changed", "events"):
             raise ValueError("event_seq is per state; use emit='all', 'changed' or 'events'")
         schema += ", dc_seq bigint"
+    if gaps:
+        if emit not in ("all", "changed", "events"):
+            raise ValueError("gaps are per state; use emit='all', 'changed' or 'events'")
+        schema += ", prev_reversal_time timestamp"
     fn = functools.partial(
         loops.overshoot_loop,
         groups=groups,
@@ -175,6 +180,7 @@ def overshoot_scan(
         flags=flags,
         distances=distances,
         event_seq=event_seq,
+        gaps=gaps,
         stateful=stateful,
     )
     return rows.mapInArrow(fn, schema)

@@ -175,9 +175,9 @@ def dc_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- feed builders
 
 
-def feed_events(overshoots: DataFrame) -> DataFrame:
+def feed_events(overshoots: DataFrame, materialize: bool = True) -> DataFrame:
     """Directional changes of decoded overshoot rows: one per direction flip in offset order, plus each opening."""
-    return direction_flips(overshoots, order="offset").select(*FEED_EVENT_COLS)
+    return direction_flips(overshoots, order="offset", materialize=materialize).select(*FEED_EVENT_COLS)
 
 
 def dchange_feed_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +222,8 @@ def reversal_app_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     build_overshoot_feed(spark, tables_dir, out)
     feed = read_feed(spark, _sub(out, "overshoots"))
     decoded = decode_overshoots(feed, distinct_on=("key", "offset")).select(*DECODED_COLS, "ext", "price", "key")
-    events = feed_events(decoded).select(
+    # the feed was just written, so reading it twice costs less than a checkpoint
+    events = feed_events(decoded, materialize=False).select(
         *SERIES,
         F.col("offset").alias("seq"),
         F.col("msg_time").alias("time"),

@@ -10,7 +10,7 @@ so no job shuffles the full state table a second time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscale.functions.scales import DEFAULT_LADDER, fan_out_scales, ladder_scales, valid_ladders
@@ -138,22 +138,21 @@ def reversal_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rev.groupBy(*SERIES, utc_day("time").alias("day")).agg(F.count(F.lit(1)).alias("reversals"))
 
 
-def reversal_gaps(event_rows: DataFrame) -> DataFrame:
-    """Events with ``gap_s``: seconds since the series' previous reversal (null if none).
+def reversal_gap_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events with ``gap_s``: seconds since the series' previous reversal (null if there was none).
 
-    Only event rows are shuffled for the window, a small fraction of the
-    states.
+    The scan carries the time of each series' previous reversal, so the gap
+    needs no window and no second shuffle, however many events a series has.
     """
-    w = Window.partitionBy(*SERIES).orderBy("seq")
-    prev_time = F.lag("time").over(w)
-    prev_initial = F.lag("is_initial").over(w)
-    gap = F.when(~F.col("is_initial") & ~prev_initial, seconds_between(F.col("time"), prev_time))
-    return event_rows.withColumn("gap_s", gap)
+    ticks, scales = history_inputs(spark, tables_dir)
+    rows = overshoot_scan(ticks, scales, emit="events", gaps=True)
+    gap = F.when(~F.col("is_initial"), seconds_between(F.col("time"), F.col("prev_reversal_time")))
+    return rows.withColumn("gap_s", gap)
 
 
 def dc_interval_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reversal count and the mean, min and max time between consecutive reversals per series."""
-    gaps = reversal_gaps(events(spark, tables_dir))
+    gaps = reversal_gap_rows(spark, tables_dir)
     return gaps.groupBy(*SERIES).agg(
         F.count_if(~F.col("is_initial")).alias("reversals"),
         F.count("gap_s").alias("gaps"),
@@ -165,7 +164,7 @@ def dc_interval_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_dc_interval_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scale, the exact gap count and sketched median and 90th percentile of the gaps."""
-    gaps = reversal_gaps(events(spark, tables_dir)).filter(F.col("gap_s").isNotNull())
+    gaps = reversal_gap_rows(spark, tables_dir).filter(F.col("gap_s").isNotNull())
     q = F.percentile_approx("gap_s", [0.5, 0.9], QUANTILE_ACCURACY)
     return gaps.groupBy("scale").agg(F.count(F.lit(1)).alias("gaps"), q.alias("_q")).select(
         "scale", "gaps", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p90_s")

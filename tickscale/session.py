@@ -41,6 +41,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write below the shared checkpoint root; return that folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = _join(checkpoint_root(spark), "tickscale", "checkpoints")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the checkpoint root."""
     root = checkpoint_root(spark)
