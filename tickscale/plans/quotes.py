@@ -72,11 +72,35 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def ingest(raw: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write the tick table and the quarantine of a batch of quote messages; return both paths."""
-    ticks_path = out_dir.rstrip("/") + "/ticks"
-    bad_path = out_dir.rstrip("/") + "/quarantine"
-    good_ticks(raw).dropDuplicates(["instrument", "seq"]).write.mode("errorifexists").parquet(ticks_path)
-    quarantine(raw).write.mode("errorifexists").parquet(bad_path)
+    """Write the tick table and the quarantine of a batch of quote messages; return both paths.
+
+    Messages are parsed once and de-duplicated by ``(kafka_partition,
+    offset)``; only bad messages carry their raw JSON through that shuffle.
+    The distinct parsed messages are written once (``parsed``), and both
+    tables are cut from that stored copy.
+    """
+    spark = raw.sparkSession
+    base = out_dir.rstrip("/")
+    ticks_path, bad_path, parsed_path = base + "/ticks", base + "/quarantine", base + "/parsed"
+    bad = F.col("error").isNotNull()
+    parsed = quote_fields(raw).select(
+        *MESSAGE_ID,
+        "key",
+        F.when(bad, F.col("value")).alias("value"),
+        "msg_time",
+        "time",
+        "bid",
+        "ask",
+        "error",
+    )
+    parsed.dropDuplicates(MESSAGE_ID).write.mode("errorifexists").parquet(parsed_path)
+    stored = spark.read.parquet(parsed_path)
+    ticks = stored.filter(F.col("error").isNull()).select(
+        F.col("key").alias("instrument"), F.col("offset").alias("seq"), "time", "bid", "ask"
+    )
+    ticks.write.mode("errorifexists").parquet(ticks_path)
+    quarantined = stored.filter(bad).select(*MESSAGE_ID, "key", "value", "msg_time", F.col("error").alias("reason"))
+    quarantined.write.mode("errorifexists").parquet(bad_path)
     return ticks_path, bad_path
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickscale.functions.codecs import decode_overshoots, encode_dchanges, encode_overshoots
 from tickscale.session import table_path
 
 TICK_SCHEMA = "instrument string, seq bigint, time timestamp, bid double, ask double"
@@ -124,3 +125,33 @@ def read_feed(spark: SparkSession, path: str, format: str = "parquet", streaming
         F.lit(None).cast("string").alias("topic"),
         F.col("timestamp").alias("msg_time"),
     )
+
+
+# ---------------------------------------------------------------- the two feeds
+
+
+def write_overshoots(states: DataFrame, path: str, format: str = "parquet", options: dict | None = None) -> None:
+    """Publish overshoot states (``instrument, scale, seq, time, direction, prev_ext, ext, price``) as the keyed feed."""
+    write_feed(encode_overshoots(states), path, format, options)
+
+
+def write_dchanges(events: DataFrame, path: str, format: str = "parquet", options: dict | None = None) -> None:
+    """Publish directional changes (``instrument, scale, seq, time, direction, prev_ext``) as the keyed feed."""
+    write_feed(encode_dchanges(events), path, format, options)
+
+
+def read_overshoots(
+    spark: SparkSession, path: str, format: str = "parquet", options: dict | None = None, streaming: bool = False
+) -> DataFrame:
+    """Typed good messages of an overshoot feed: a written feed folder, a topic dump, or the topic itself.
+
+    ``format='feed'`` reads a folder written by :func:`write_overshoots`
+    (order in ``offset``, repeats by ``(key, offset)``); any other format is
+    read as message rows. A stream keeps every good message, since its next
+    stage skips repeats by offset.
+    """
+    if format == "feed":
+        raw, distinct_on = read_feed(spark, path, streaming=streaming), ("key", "offset")
+    else:
+        raw, distinct_on = read_overshoot_messages(spark, path, format, options, streaming), ("kafka_partition", "offset")
+    return decode_overshoots(raw, distinct_on=None if streaming else distinct_on)
