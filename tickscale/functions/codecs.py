@@ -169,10 +169,10 @@ def parse_quotes(raw: DataFrame, on_error: str = "fail") -> DataFrame:
     if on_error == "drop":
         return out.filter(F.col("error").isNull()).drop("error")
     if on_error == "fail":
-        checked = F.when(
-            F.col("error").isNotNull(), F.raise_error(F.concat(F.lit("bad quote message: "), F.col("error")))
-        )
-        return out.withColumn("_check", checked).drop("_check", "error")
+        # a filter, unlike a dropped column, is never pruned from the plan
+        message = F.concat(F.lit("bad quote message: "), F.col("error"))
+        passes = F.when(F.col("error").isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+        return out.filter(passes).drop("error")
     return out
 
 
