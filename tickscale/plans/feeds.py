@@ -221,7 +221,8 @@ def reversal_app_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "reversal_app")
     build_overshoot_feed(spark, tables_dir, out)
     feed = read_feed(spark, _sub(out, "overshoots"))
-    decoded = decode_overshoots(feed, distinct_on=("key", "offset")).select(*DECODED_COLS, "ext", "price", "key")
+    # the feed was written once by this run, so it holds no repeated deliveries
+    decoded = decode_overshoots(feed, distinct_on=None).select(*DECODED_COLS, "ext", "price", "key")
     # the feed was just written, so reading it twice costs less than a checkpoint
     events = feed_events(decoded, materialize=False).select(
         *SERIES,
