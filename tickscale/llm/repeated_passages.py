@@ -96,7 +96,7 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
                     parts.append((np.full(len(x.start), doc_id), x.start, x.anchor.view(np.int64), x.stretch.view(np.int64)))
             yield _flat(["doc_id", "start", "anchor", "stretch"], ["i8", "i4", "i8", "i8"], parts)
 
-    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(run, "doc_id long, start int, anchor long, stretch long")
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(run, "doc_id long, start int, anchor long, stretch long")
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +189,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     ``text`` is the given text where nothing was removed, else the remaining
     words joined by one space. Null texts have no words and stay null; texts
     shorter than a window lose nothing. Repeats inside one document, or between
-    rows of one ``doc_id``, are no reason to remove. An empty table stays empty.
+    rows of one ``doc_id``, are no reason to remove. A row without a ``doc_id``
+    stays as it is and counts for no other. An empty table stays empty.
     """
     if window < 2:
         raise ValueError("window must have two words or more")

@@ -54,14 +54,16 @@ def simhash(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, print)``: each row's fingerprint as a signed 64-bit number."""
+    """``(doc_id, text_key, print)``: each row's fingerprint as a signed 64-bit number, and a hash of its text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([simhash(x, shingle_words) for x in batch.column("text").to_pylist()], dtype=np.uint64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+            made = pa.array(prints.view(np.int64))
+            yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), made], ["doc_id", "text_key", "print"])
 
-    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(run, "doc_id long, print long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), text_bytes().alias("text"))
+    return rows.mapInArrow(run, "doc_id long, text_key long, print long")
 
 
 def _changes(max_bits: int) -> np.ndarray:
@@ -113,10 +115,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(doc_id, print, component_id)`` per row of ``docs(doc_id, text)``.
+    """``(doc_id, text_key, print, group, component_id)`` per row of ``docs(doc_id, text)``.
 
-    ``component_id`` is the smallest ``doc_id`` reachable over links, the row's
-    own included. Texts that are null, empty or white space have fingerprint 0
+    Rows of equal ``group`` are connected by links; ``component_id`` is their
+    smallest ``doc_id``, null if none has one. Texts that are null, empty or white space have fingerprint 0
     and are linked like any other. Repeated rows each keep their row. Other
     columns are ignored, and an empty table gives an empty result.
     """
@@ -125,16 +127,18 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     roots = stored(connected_components(fingerprint_links(firsts, max_bits)), "simhash-roots")
     rooted = firsts.join(roots.withColumnRenamed("node", "print"), "print")
     lowest = stored(rooted.groupBy("root").agg(F.min("first").alias("lowest")), "simhash-lowest")
-    linked = roots.join(lowest, "root").select(F.col("node").alias("print"), "lowest")
-    groups = stored(firsts.join(linked, "print", "left").select("print", F.coalesce("lowest", "first").alias("component_id")), "simhash-groups")
-    return prints.join(groups, "print").select("doc_id", "print", "component_id")
+    linked = roots.join(lowest, "root").select(F.col("node").alias("print"), "root", "lowest")
+    grouped = firsts.join(linked, "print", "left").select("print", F.coalesce("root", "print").alias("group"), F.coalesce("lowest", "first").alias("component_id"))
+    return prints.join(stored(grouped, "simhash-groups"), "print").select("doc_id", "text_key", "print", "group", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is its group's smallest, one row for each such id."""
-    groups = simhash_groups(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(stored(kept, "simhash-kept"), F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    """One row of ``docs`` from each group: that of smallest ``doc_id``. A row without an id only stays if its whole group has none."""
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    first = simhash_groups(docs, shingle_words, max_bits).groupBy("group").agg(F.min(order).alias("first"))
+    kept = stored(first.select("first.doc_id", "first.text_key"), "simhash-kept")
+    same = docs["doc_id"].cast("long").eqNullSafe(kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["text_key"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def with_revisits(pages: DataFrame) -> DataFrame:
 
     Of pages with equal payloads of at least ``REVISIT_BYTES`` bytes, the
     smallest ``page_id`` keeps its payload and the others refer to it. A null
-    page has an empty payload.
+    page has an empty payload. A page without an id is always a response.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("record_id"), F.col("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
@@ -55,10 +55,10 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     return joined.select("record_id", "url", F.when(refers_to.isNull(), F.col("payload")).alias("payload"), "digest", refers_to.alias("refers_to"), F.octet_length("payload").cast("long").alias("size"))
 
 
-def warc_record(record_id: int, url: str | None, payload: bytes | None, digest: str, refers_to: int | None, size: int, date: str) -> bytes:
+def warc_record(record_id: int | None, url: str | None, payload: bytes | None, digest: str, refers_to: int | None, size: int, date: str) -> bytes:
     """One WARC 1.1 record: a response with its payload, or a revisit without."""
     block = _HTTP_HEAD + (b"" if refers_to is not None else payload or b"")
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{record_id}>", f"WARC-Date: {date}"]
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if record_id is None else record_id}>", f"WARC-Date: {date}"]
     if url:
         head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url))
     if refers_to is not None:
@@ -149,11 +149,12 @@ def write_bundles(records: DataFrame, folder: str) -> DataFrame:
     return stored(columns.mapInArrow(run, _INDEX), "archive-index")
 
 
-def parse_record(record: bytes) -> tuple[int, str | None, bytes | None, int, str, str, int | None]:
+def parse_record(record: bytes) -> tuple[int | None, str | None, bytes | None, int, str, str, int | None]:
     """Id, address, payload, payload size and digest, type and referred id of a record. A revisit has no payload."""
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
-    number = lambda name: int(fields[name].rpartition(":")[2].rstrip(">"))
+    digits = lambda name: fields[name].rpartition(":")[2].rstrip(">")
+    number = lambda name: int(digits(name)) if digits(name) else None
     if fields["WARC-Type"] == "revisit":
         return number("WARC-Record-ID"), fields.get("WARC-Target-URI"), None, int(fields["Payload-Length"]), fields["WARC-Payload-Digest"].partition(":")[2], "revisit", number("WARC-Refers-To")
     payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
