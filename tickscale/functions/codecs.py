@@ -4,63 +4,68 @@ Quotes arrive as keyed JSON messages; the instrument is the message key,
 never the payload. Overshoot and directional-change feeds are keyed by
 ``<instrument>_<scale>`` with JSON payloads ``{scale, direction, prevExt,
 ext, price}`` and ``{scale, direction, prevExt}``. Everything here runs in
-the JVM (``from_json``, higher-order array functions, ``try_cast``), so a
-whole table or stream of messages is parsed inside whole-stage code
-generation with no Python.
+the JVM (``try_parse_json``, ``from_json``, higher-order array functions), so
+a whole table or stream of messages is parsed without Python.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickscale.functions.ticks import is_finite
 
-LEVEL = T.StructType([T.StructField("price", T.StringType()), T.StructField("liquidity", T.StringType())])
-# Prices and liquidities are read as text: a JSON string and a JSON number
-# both arrive as their text and are typed below.
-QUOTE_SCHEMA = T.StructType(
-    [
-        T.StructField("type", T.StringType()),
-        T.StructField("time", T.StringType()),
-        T.StructField("bids", T.ArrayType(LEVEL)),
-        T.StructField("asks", T.ArrayType(LEVEL)),
-        T.StructField("_corrupt", T.StringType()),
-    ]
-)
-JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.(\d{1,9}))?Z$"
-INTEGER_PATTERN = r"^-?\d+$"
+TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.(\d{1,9}))?Z\z"
+NUMBER_PATTERN = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+OBJECT_PATTERN = r"(?s)\A\s*\{.*\}\s*\z"
 # The checks a quote must pass, in the order they are applied.
 QUOTE_ERRORS = ("null_key", "bad_json", "missing_field", "empty_book", "bad_level", "bad_time", "bad_mid")
 ON_ERROR = ("fail", "drop", "keep")
 
-OVERSHOOT_SCHEMA = "scale double, direction int, prevExt double, ext double, price double"
-DCHANGE_SCHEMA = "scale double, direction int, prevExt double"
+OVERSHOOT_SCHEMA = "scale: double, direction: int, prevExt: double, ext: double, price: double"
+DCHANGE_SCHEMA = "scale: double, direction: int, prevExt: double"
 
 
 # ---------------------------------------------------------------- prices and times
 
 
-def level_price(level: Column) -> Column:
-    """A level's price as a finite double, or null."""
-    return _finite_or_null(level.getField("price").try_cast("double"))
+def one_object(value: Column) -> Column:
+    """Text that is one JSON object, as a variant array of it; null for any other text.
 
+    The parser stops after a complete value, so the text is parsed between
+    brackets, where anything that follows the object is an error or a second
+    element. An object that repeats a field name is not accepted.
+    """
+    return F.try_parse_json(F.when(value.rlike(OBJECT_PATTERN), F.concat(F.lit("["), value, F.lit("]"))))
 
-def _finite_or_null(c: Column) -> Column:
-    return F.when(is_finite(c), c)
 
+def is_alone(parsed: Column) -> Column:
+    """Whether :func:`one_object` found an object and nothing after it."""
+    return parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
 
-def level_liquidity(level: Column) -> Column:
-    """A level's liquidity when it is a JSON integer that fits a long, else null."""
-    text = level.getField("liquidity")
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
+def typed_levels(parsed: Column, side: str) -> Column:
+    """One side of a book as an array of ``(price, liquidity)``; null if it is no array.
 
-def level_ok(level: Column) -> Column:
-    """A level has a readable finite price and an integer liquidity."""
-    return level.isNotNull() & level_price(level).isNotNull() & level_liquidity(level).isNotNull()
+    ``price`` is a string or number that reads as a finite double, ``liquidity``
+    a JSON integer that fits a long; each is null otherwise.
+    """
+    levels = F.try_variant_get(parsed, f"$[0].{side}", "array<variant>")
+    texts = F.transform(
+        levels,
+        lambda x: F.struct(
+            F.try_variant_get(x, "$.price", "string").alias("price"),
+            F.try_variant_get(x, "$.liquidity", "variant").alias("liquidity"),
+        ),
+    )
+    numbers = F.transform(
+        texts,
+        lambda x: F.struct(
+            F.when(x["price"].rlike(NUMBER_PATTERN), x["price"].try_cast("double")).alias("price"),
+            F.when(F.schema_of_variant(x["liquidity"]) == "BIGINT", F.try_variant_get(x["liquidity"], "$", "bigint")).alias("liquidity"),
+        ),
+    )
+    return F.transform(numbers, lambda x: F.struct(F.when(is_finite(x["price"]), x["price"]).alias("price"), x["liquidity"].alias("liquidity")))
 
 
 def quote_time(text: Column) -> Column:
@@ -83,71 +88,42 @@ def quote_fields(raw: DataFrame) -> DataFrame:
     """Parse the ``value`` of quote messages once, keeping every message.
 
     Adds ``msg_type``, ``time_text`` (the time field when it is a JSON
-    string), ``time``, ``bids`` and ``asks`` (typed arrays, null where not
-    an array), ``bid``, ``ask`` (first-level prices), ``is_object`` and
+    string), ``time``, ``bids`` and ``asks`` (arrays of typed levels, null where
+    not an array), ``is_object``, ``bid``, ``ask`` (first-level prices) and
     ``error`` (the first failing check of :data:`QUOTE_ERRORS`, null for a
     good quote). Other payload fields, including the payload instrument and
     ``tradeable``, are ignored.
     """
-    value = F.col("value")
-    j = F.from_json(value, QUOTE_SCHEMA, JSON_OPTIONS)
-    parsed = raw.withColumn("_j", j)
-    j = F.col("_j")
-    corrupt = j.getField("_corrupt").isNotNull()
-    # A row that did not match the schema may still be an object whose book
-    # has the wrong shape; only those rows are looked at again.
-    is_object = F.coalesce(
-        F.when(j.isNull(), F.lit(False))
-        .when(~corrupt, F.lit(True))
-        .otherwise(F.json_object_keys(value).isNotNull()),
-        F.lit(False),
-    )
-    # Partial results of a truncated payload are not read: such a value is no object.
-    raw_time = F.when(is_object, j.getField("time"))
-    time_is_string = raw_time.isNotNull() & (
-        raw_time.rlike(TIME_PATTERN)
-        | (F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.time", "variant")) == F.lit("STRING"))
+    parsed = F.col("_parsed")
+    time_given = F.schema_of_variant(F.try_variant_get(parsed, "$[0].time", "variant")) == "STRING"
+    read = F.struct(
+        F.try_variant_get(parsed, "$[0].type", "string").alias("msg_type"),
+        F.when(time_given, F.try_variant_get(parsed, "$[0].time", "string")).alias("time_text"),
+        typed_levels(parsed, "bids").alias("bids"),
+        typed_levels(parsed, "asks").alias("asks"),
+        parsed.isNotNull().alias("is_object"),
     )
-
-    def side_length(name: str) -> Column:
-        arr = j.getField(name)
-        return F.when(arr.isNotNull(), F.size(arr)).when(
-            corrupt, F.json_array_length(F.get_json_object(value, f"$.{name}"))
-        )
-
-    bids = F.when(is_object, j.getField("bids"))
-    asks = F.when(is_object, j.getField("asks"))
-    bids_len = side_length("bids")
-    asks_len = side_length("asks")
-    levels_ok = bids.isNotNull() & asks.isNotNull() & F.forall(bids, level_ok) & F.forall(asks, level_ok)
-    bid = level_price(F.try_element_at(bids, F.lit(1)))
-    ask = level_price(F.try_element_at(asks, F.lit(1)))
-    time = quote_time(raw_time)
+    # The parsed fields leave through generators: Catalyst pushes a filter on
+    # them into a projection by substituting their definitions, which would
+    # repeat the JSON parse once per reference, but it never pushes a filter on
+    # generated columns below the generator.
+    whole = raw.select(*raw.columns, F.inline(F.array(F.struct(one_object(F.col("value")).alias("_whole")))))
+    alone = whole.select(*raw.columns, F.when(is_alone(F.col("_whole")), F.col("_whole")).alias("_parsed"))
+    fields = alone.select(*raw.columns, F.inline(F.array(read)))
+    timed = fields.select("*", F.inline(F.array(F.struct(quote_time(F.col("time_text")).alias("time")))))
+
+    bid, ask = (F.try_element_at(side, F.lit(1))["price"] for side in ("bids", "asks"))
+    good_levels = [F.forall(side, lambda x: x["price"].isNotNull() & x["liquidity"].isNotNull()) for side in ("bids", "asks")]
     error = (
         F.when(F.col("key").isNull(), F.lit("null_key"))
-        .when(~is_object, F.lit("bad_json"))
-        .when(~time_is_string | bids_len.isNull() | asks_len.isNull(), F.lit("missing_field"))
-        .when((bids_len == 0) | (asks_len == 0), F.lit("empty_book"))
-        .when(~levels_ok, F.lit("bad_level"))
-        .when(time.isNull(), F.lit("bad_time"))
+        .when(~F.col("is_object"), F.lit("bad_json"))
+        .when(F.col("time_text").isNull() | F.col("bids").isNull() | F.col("asks").isNull(), F.lit("missing_field"))
+        .when((F.size("bids") == 0) | (F.size("asks") == 0), F.lit("empty_book"))
+        .when(~(good_levels[0] & good_levels[1]), F.lit("bad_level"))
+        .when(F.col("time").isNull(), F.lit("bad_time"))
         .when(~((bid + ask) / F.lit(2.0) > F.lit(0.0)), F.lit("bad_mid"))
     )
-    derived = F.struct(
-        F.when(is_object, j.getField("type")).alias("msg_type"),
-        F.when(is_object & time_is_string, raw_time).alias("time_text"),
-        time.alias("time"),
-        bids.alias("bids"),
-        asks.alias("asks"),
-        bid.alias("bid"),
-        ask.alias("ask"),
-        is_object.alias("is_object"),
-        error.alias("error"),
-    )
-    # The parsed fields leave through a generator: Catalyst pushes a filter
-    # on them into a projection by substituting their definitions, which
-    # would repeat the JSON parse once per reference, but it never pushes a
-    # filter on generated columns below the generator.
-    return parsed.select(*raw.columns, F.inline(F.array(derived)))
+    return timed.select("*", bid.alias("bid"), ask.alias("ask"), error.alias("error"))
 
 
 def parse_quotes(raw: DataFrame, on_error: str = "fail") -> DataFrame:
@@ -192,8 +168,8 @@ def book_levels(fields: DataFrame) -> DataFrame:
         "offset",
         "side",
         (F.col("pos") + 1).cast("int").alias("level"),
-        level_price(F.col("lv")).alias("price"),
-        level_liquidity(F.col("lv")).alias("liquidity"),
+        "lv.price",
+        "lv.liquidity",
     )
 
 
@@ -210,7 +186,7 @@ def series_key(instrument: Column | str = "instrument", scale: Column | str = "s
 def key_instrument(key: Column | str = "key") -> Column:
     """The text before the last underscore of a series key, or null without one."""
     key = F.col(key) if isinstance(key, str) else key
-    return F.when(F.instr(key, "_") > 0, F.regexp_extract(key, r"^(.*)_", 1))
+    return F.when(F.instr(key, "_") > 0, F.regexp_extract(key, r"(?s)\A(.*)_", 1))
 
 
 def key_scale(key: Column | str = "key") -> Column:
@@ -245,10 +221,13 @@ def encode_overshoots(states: DataFrame) -> DataFrame:
 
 
 def encode_dchanges(events: DataFrame, order: str = "seq", time: str = "time") -> DataFrame:
-    """Feed rows ``key, value, offset, timestamp`` of directional changes; value ``{scale, direction, prevExt}``."""
+    """Feed rows ``key, value, offset, timestamp`` of directional changes; value ``{scale, direction, prevExt}``.
+
+    Events that have a ``key`` already keep it as it is.
+    """
     payload = F.struct("scale", "direction", F.col("prev_ext").alias("prevExt"))
     return events.select(
-        series_key().alias("key"),
+        "key" if "key" in events.columns else series_key().alias("key"),
         F.to_json(payload).alias("value"),
         F.col(order).alias("offset"),
         F.col(time).alias("timestamp"),
@@ -256,8 +235,11 @@ def encode_dchanges(events: DataFrame, order: str = "seq", time: str = "time") -
 
 
 def _decode(raw: DataFrame, schema: str, fields: list[tuple[str, str]], distinct_on) -> DataFrame:
-    j = F.from_json(F.col("value"), schema)
-    msg = raw.select("kafka_partition", "offset", "key", "msg_time", j.alias("_j"))
+    # Parsed between brackets, so that text after the object makes it bad.
+    wrapped = F.when(F.col("value").rlike(OBJECT_PATTERN), F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    found = F.from_json(wrapped, f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    lists = raw.select("kafka_partition", "offset", "key", "msg_time", F.inline(F.array(F.struct(found.alias("_found")))))
+    msg = lists.select("kafka_partition", "offset", "key", "msg_time", F.when(F.size("_found") == 1, F.col("_found")[0]).alias("_j"))
     good = F.col("_j").isNotNull() & F.col("_j.direction").isin(1, -1) & key_scale().isNotNull()
     for name, _ in fields:
         good = good & is_finite(F.col(f"_j.{name}"))
