@@ -257,8 +257,11 @@ def test_resume_overshoots(spark, tables):
 
 
 def final_states(ticks: pd.DataFrame, scales, tables: str) -> pd.DataFrame:
-    """Final state per series after resuming the stored states; untouched stored series unchanged."""
-    new = live_states(ticks, scales, stored=stored_states(tables))
+    """Final state of every default series and every stored one; untouched stored series unchanged."""
+    known = stored_states(tables)
+    others = sorted({scale for _, scale in known} - set(scales))
+    new = live_states(ticks, [*scales, *others], stored=known)
+    new = new[[scale in scales or (name, scale) in known for name, scale in zip(new["instrument"], new["scale"])]]
     last = new.sort_values("seq").groupby(["instrument", "scale"]).tail(1)
     stored = load(tables, "series_state")[["instrument", "scale", "seq", "time", "direction", "prev_ext", "ext", "price"]]
     keep = stored.merge(last[["instrument", "scale"]], how="left", indicator=True)

@@ -33,6 +33,13 @@ JOBS = {
 RELATIVE = {"dc_interval_stats": 1e-12, "overshoot_ratio_stats": 1e-12, "scaling_law_fit": 1e-9}
 
 
+def test_skipped_ticks_are_quarantined(spark, data_root, scratch_dir):
+    checked = history.validate_ticks(history.read_ticks(spark, os.path.join(data_root, "odd")), scratch_dir)
+    quarantined = spark.read.parquet(os.path.join(scratch_dir, "quarantine"))
+    assert not quarantined.isEmpty()
+    assert_same_rows(to_pandas(quarantined), to_pandas(checked.where("reason is not null")))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, data_root, folder, name):

@@ -9,18 +9,7 @@ from pyspark.sql import functions as F
 
 from tickscale.functions.ticks import is_finite
 
-# The ladder of the live application, in percent, as its configuration lists it.
-DEFAULT_SCALES = (
-    5.0, 4.0, 3.15, 2.5, 2.0, 1.6, 1.25, 1.0, 0.8, 0.63, 0.5, 0.4,
-    0.31, 0.25, 0.2, 0.16, 0.12, 0.1, 0.08, 0.06, 0.05, 0.04, 0.03, 0.02,
-)
 DEFAULT_LADDER = "default"
-# A ladder is a handful of thresholds; far more than this is a mistake in the
-# table, and the fan-out multiplies every tick by the ladder's length.
-MAX_LADDER = 1000
-# Valid ladders read at once by the ladder comparison; their scales become
-# literals of the plan and a broadcast table, so their number is bounded.
-MAX_LADDERS = 100
 
 
 def check_scales(scales) -> list[float]:
@@ -28,8 +17,6 @@ def check_scales(scales) -> list[float]:
     values = [float(s) if s is not None else None for s in scales]
     if not values:
         raise ValueError("a ladder needs at least one scale")
-    if len(values) > MAX_LADDER:
-        raise ValueError(f"a ladder holds at most {MAX_LADDER} scales")
     seen = set()
     for s in values:
         if s is None or not math.isfinite(s) or not (0.0 < s < 100.0):
@@ -69,20 +56,12 @@ def ladder_scales(scale_sets: DataFrame, ladder: str = DEFAULT_LADDER) -> list[f
     """The usable scales of one ladder, in position order.
 
     Null entries are skipped and a repeated scale counts once, at its first
-    position; a scale outside (0, 100) is an error. A ladder is a short list
-    of parameters, so it is brought to the driver and becomes a literal of
-    the plan; its size is checked first.
+    position; a scale outside (0, 100) is an error. Ladders are parameters, whose
+    number does not grow with the ticks: they become literals of the plan.
     """
-    rows = (
-        scale_sets.filter(F.col("ladder") == F.lit(ladder))
-        .select("position", "scale")
-        .limit(MAX_LADDER + 1)
-        .collect()
-    )
+    rows = scale_sets.filter(F.col("ladder") == F.lit(ladder)).select("position", "scale").collect()
     if not rows:
         raise ValueError(f"ladder {ladder!r} not found")
-    if len(rows) > MAX_LADDER:
-        raise ValueError(f"ladder {ladder!r} holds more than {MAX_LADDER} entries")
     rows.sort(key=lambda r: r["position"])
     usable: list[float] = []
     for r in rows:
@@ -92,20 +71,9 @@ def ladder_scales(scale_sets: DataFrame, ladder: str = DEFAULT_LADDER) -> list[f
 
 
 def valid_ladders(scale_sets: DataFrame) -> dict[str, list[float]]:
-    """Every ladder that passes :func:`validate_scales`, with its scales.
-
-    At most ``MAX_LADDERS * MAX_LADDER`` scales in all are read; more is an
-    error rather than a silent cut.
-    """
+    """Every ladder that passes :func:`validate_scales`, with its scales; none if no ladder does."""
     good = validate_scales(scale_sets).filter("valid").select("ladder")
-    rows = (
-        scale_sets.join(good, "ladder", "left_semi")
-        .select("ladder", "position", "scale")
-        .limit(MAX_LADDERS * MAX_LADDER + 1)
-        .collect()
-    )
-    if len(rows) > MAX_LADDERS * MAX_LADDER:
-        raise ValueError(f"more than {MAX_LADDERS * MAX_LADDER} scales in valid ladders")
+    rows = scale_sets.join(good, "ladder", "left_semi").select("ladder", "position", "scale").collect()
     ladders: dict[str, list] = {}
     for r in sorted(rows, key=lambda r: (r["ladder"], r["position"])):
         ladders.setdefault(r["ladder"], []).append(r["scale"])

@@ -108,8 +108,8 @@ def overshoot_loop(
     kind (0 for a stored state row, 1 for a tick), scale, and s_direction,
     s_prev_ext, s_ext, s_price for stored rows. A stored row sets the state
     of its series; a series applies only ticks above the latest seq it has
-    applied, so repeats and already applied ticks are skipped. Stored rows
-    whose scale is in no group (``grp`` -1) are kept as they are.
+    applied, so repeats and already applied ticks are skipped. Group -1 has
+    no scales of its own: it holds the series of the stored rows at its head.
 
     emit:
       all      every applied tick's state (id columns, direction, prev_ext,
@@ -231,25 +231,12 @@ def overshoot_loop(
 
         for i in range(n):
             g = grps[i]
-            if g < 0:
-                # a stored series outside the ladder: kept unchanged
-                if want_last:
-                    c = rows_out.cols
-                    c["instrument"].append(inst[i])
-                    c["scale"].append(s_scale[i])
-                    c["seq"].append(seqs[i])
-                    c["time"].append(times[i])
-                    c["direction"].append(s_dir[i])
-                    c["prev_ext"].append(s_prev[i])
-                    c["ext"].append(s_ext[i])
-                    c["price"].append(s_price[i])
-                continue
             k_i = inst[i]
             if g != key_grp or k_i != key_inst:
                 flush_group()
                 key_inst = k_i
                 key_grp = g
-                sc = groups[g]
+                sc = groups[g] if g >= 0 else []
                 k = len(sc)
                 have = [False] * k
                 d = [0] * k
@@ -275,6 +262,11 @@ def overshoot_loop(
                     t_init = [False] * k
             q = seqs[i]
             if stateful and kinds[i] == 0:
+                if g < 0 and s_scale[i] not in sc:
+                    sc.append(s_scale[i])
+                    k += 1
+                    for column in (have, d, p, e, pr, last, last_t, ev_seq, ev_time, ev_rev):
+                        column.append(None)
                 j = sc.index(s_scale[i])
                 d[j] = s_dir[i]
                 p[j] = s_prev[i]

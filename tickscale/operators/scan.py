@@ -65,20 +65,17 @@ def scale_groups(scales, scales_per_task: int = SCALES_PER_TASK) -> list[list[fl
 
 
 def group_of_scale(groups: list[list[float]]) -> F.Column:
-    """Group number of the ``scale`` column, or -1 for a scale outside the ladder."""
+    """Group number of the ``scale`` column, or -1 for a usable scale outside the ladder."""
     flat = [s for g in groups for s in g]
     size = len(groups[0])
     pos = F.array_position(F.array(*[F.lit(s).cast("double") for s in flat]), F.col("scale"))
     return F.when(pos > 0, F.floor((pos - 1) / size).cast("int")).otherwise(F.lit(-1))
 
 
-def series_input(ticks: DataFrame, groups: list[list[float]]) -> DataFrame:
+def series_input(ticks: DataFrame, groups: list[list[float]], first_group: int = 0) -> DataFrame:
     """Valid ticks, one row per group of scales, projected to what the loops read."""
     good = valid_ticks(ticks).select("instrument", "seq", "time", "mid")
-    if len(groups) == 1:
-        grp = F.lit(0)
-    else:
-        grp = F.explode(F.sequence(F.lit(0), F.lit(len(groups) - 1)))
+    grp = F.explode(F.sequence(F.lit(first_group), F.lit(len(groups) - 1)))
     return good.select("instrument", grp.alias("grp"), "seq", "time", "mid")
 
 
@@ -112,16 +109,18 @@ def overshoot_scan(
 
     ``initial_state`` (``instrument, scale, direction, prev_ext, ext, price,
     seq, time``) continues stored series instead of seeding them: a series
-    with a stored row applies only its ticks with a higher seq. Series with a
-    stored row but no ticks appear only in ``emit='last'``, unchanged.
+    with a stored row applies only its ticks with a higher seq. ``emit='last'``
+    covers every stored series, those at scales outside ``scales`` included,
+    and returns a series without new ticks unchanged; the other outputs cover
+    the series of ``scales`` only.
     """
     if seed not in SEEDS:
         raise ValueError(f"seed must be one of {SEEDS}")
     if emit not in EMITS:
         raise ValueError(f"emit must be one of {EMITS}")
     groups = scale_groups(scales, scales_per_task)
-    rows = series_input(ticks, groups)
     stateful = initial_state is not None
+    rows = series_input(ticks, groups, -1 if stateful and emit == "last" else 0)
     if stateful:
         if emit == "trends":
             raise ValueError("trends start at a series' first tick and cannot resume from a stored state")
@@ -147,6 +146,8 @@ def overshoot_scan(
             F.col("ext").alias("s_ext"),
             F.col("price").alias("s_price"),
         )
+        if emit != "last":
+            state_rows = state_rows.where("grp >= 0")
         # stored rows first, then the ticks in seq order
         rows = sorted_groups(tick_rows.unionByName(state_rows), "kind", "seq")
     else:

@@ -42,6 +42,7 @@ from tickscale.sources.tables import (
     read_scale_sets,
     read_states,
     write_feed,
+    write_table,
 )
 
 DECODED_COLS = ["instrument", "scale", "offset", "msg_time", "direction", "prev_ext"]
@@ -52,12 +53,6 @@ def _sub(folder: str, name: str) -> str:
     return folder.rstrip("/") + "/" + name
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at a new ``path`` and return the stored table."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # ---------------------------------------------------------------- keys and codecs
 
 

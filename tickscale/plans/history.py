@@ -18,7 +18,8 @@ from tickscale.functions.ticks import distinct_ticks, mid_price as with_mid, tic
 from tickscale.functions.ticks import valid_ticks
 from tickscale.operators.changes import SERIES, conflate, seconds_between, utc_day
 from tickscale.operators.scan import classic_scan, magnitude_scan, overshoot_scan
-from tickscale.sources.tables import read_scale_sets, read_ticks
+from tickscale.session import job_dir
+from tickscale.sources.tables import read_scale_sets, read_ticks, write_table
 
 STATE_COLS = ["instrument", "scale", "seq", "time", "direction", "prev_ext", "ext", "price"]
 EVENT_COLS = ["instrument", "scale", "seq", "time", "direction", "prev_ext", "is_initial"]
@@ -40,8 +41,15 @@ def mid_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tick_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct history tick with its copies and the reason the detector skips it."""
-    return tick_reasons(read_ticks(spark, tables_dir))
+    """Every distinct history tick with its copies and the reason the detector skips it; skipped ones go to a quarantine."""
+    return validate_ticks(read_ticks(spark, tables_dir), job_dir(spark, "tick_validation"))
+
+
+def validate_ticks(ticks: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``checked``, every distinct tick with its reason, and ``quarantine``, those with one, below ``out_dir``; return the first."""
+    checked = write_table(tick_reasons(ticks), out_dir + "/checked")
+    write_table(checked.where("reason is not null"), out_dir + "/quarantine")
+    return checked
 
 
 def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,14 +298,15 @@ def ladder_reversal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Invalid ladders are rejected before scanning. The detector runs once
     over the union of the valid ladders' scales (a series does not depend on
-    the ladder it came from), and the counts are joined back to the small
-    ladder table, which is broadcast.
+    the ladder it came from), and the counts are joined back to the ladders.
+    Without a valid ladder there are no rows.
     """
     scale_sets = read_scale_sets(spark, tables_dir)
     ladders = valid_ladders(scale_sets)
     union = sorted({s for values in ladders.values() for s in values}, reverse=True)
-    counts = reversal_counts_of(overshoot_scan(read_ticks(spark, tables_dir), union, emit="events"))
+    ticks = read_ticks(spark, tables_dir)
+    counts = reversal_counts_of(overshoot_scan(ticks if union else ticks.limit(0), union or [1.0], emit="events"))
     members = spark.createDataFrame(
         [(name, float(s)) for name, values in ladders.items() for s in values], "ladder string, scale double"
     )
-    return counts.join(F.broadcast(members), "scale").select("ladder", "instrument", "scale", "reversals")
+    return counts.join(members, "scale").select("ladder", "instrument", "scale", "reversals")
