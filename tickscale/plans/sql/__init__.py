@@ -17,6 +17,8 @@ BASES = (
     "overshoot_states", "classic_states", "magnitude_states", "scaled_seed_states", "ladder_states",
     "parsed_quotes", "decoded_feeds",
 )
+# Statements that are read together, one as a view of the other.
+VIEWED = ("quote_books", "liquidity_at_reversals")
 
 
 def _strip(text: str) -> str:
@@ -43,5 +45,5 @@ def compose(name: str) -> str:
 
 def reference_sql() -> dict[str, str]:
     """Every query with reference SQL, by query name."""
-    names = sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in BASES)
+    names = sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in BASES + VIEWED)
     return {name: compose(name) for name in names}
