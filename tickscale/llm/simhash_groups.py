@@ -134,11 +134,14 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of ``docs`` from each group: that of smallest ``doc_id``. A row without an id only stays if its whole group has none."""
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
-    first = simhash_groups(docs, shingle_words, max_bits).groupBy("group").agg(F.min(order).alias("first"))
-    kept = stored(first.select("first.doc_id", "first.text_key"), "simhash-kept")
-    same = docs["doc_id"].cast("long").eqNullSafe(kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["text_key"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    # Without an id, a row comes last in its group.
+    named = lambda c: F.coalesce(F.col(c).cast("long"), F.lit((1 << 63) - 1)).alias("id")
+    ids = simhash_groups(docs, shingle_words, max_bits).select("group", named("doc_id"), "text_key")
+    first = ids.groupBy("group").agg(F.min(F.struct("id", "text_key")).alias("first"))
+    kept = stored(first.select("first.*"), "simhash-kept")
+    rows = docs.select(F.struct("*").alias("row"), named("doc_id"), F.xxhash64("text").alias("text_key"))
+    # The join and the removal of repeated rows share one shuffle of the texts.
+    return rows.join(kept, ["id", "text_key"], "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
