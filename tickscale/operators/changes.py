@@ -56,66 +56,65 @@ def with_previous(
     order: str = "seq",
     keys=SERIES,
     chunk: int = ORDER_CHUNK,
-    materialize: bool = True,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add ``_prev``: a struct of ``fields`` from the row with the next lower ``order`` of the same ``keys``.
 
     ``_prev`` is null on the first row of each key. A plain ``lag`` over the
     key would put a busy key, which can hold a large share of all rows, into
     a single task. Here the order is cut into ranges of ``chunk`` values:
-    ``lag`` runs within each (key, range), and the first row of a range takes
-    the last row of the nearest earlier non-empty range from a small table
-    of one row per (key, range). The result equals the plain ``lag``.
+    ``lag`` runs within each (key, range), and only the first rows of the
+    ranges, each carrying the last row of its own range, go through a second
+    ``lag`` over the whole key. The result equals the plain ``lag``.
     ``order`` must be unique within a key.
 
-    The rows feed both the ranges and the small table, so with
-    ``materialize`` they are first written once to the checkpoint folder
-    and read twice from there, instead of being computed twice; pass
-    ``materialize=False`` for rows that are a stored table already.
+    ``keep`` is a condition on a row and its ``_prev``; rows that fail it are
+    left out. All but the first rows of the ranges are tested before the
+    result is written to the checkpoint folder, so a selective condition
+    stores few rows. ``rows`` is computed once.
     """
-    if materialize:
-        ensure_checkpoint_dir(rows.sparkSession)
-        rows = rows.checkpoint(eager=True)
+    ensure_checkpoint_dir(rows.sparkSession)
     keys = list(keys)
-    fields = list(fields)
     packed = F.struct(*fields)
-    ranged = rows.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)))
     inner = Window.partitionBy(*keys, "_chunk").orderBy(order)
-    ends = ranged.groupBy(*keys, "_chunk").agg(F.max_by(packed, F.col(order)).alias("_end"))
-    earlier = Window.partitionBy(*keys).orderBy("_chunk")
-    carried = ends.select(*keys, "_chunk", F.lag("_end").over(earlier).alias("_carry"))
-    lagged = ranged.withColumn("_inner", F.lag(packed).over(inner))
-    joined = lagged.join(carried, [*keys, "_chunk"], "left")
-    return joined.withColumn("_prev", F.coalesce(F.col("_inner"), F.col("_carry"))).drop(
-        "_chunk", "_inner", "_carry"
+    whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranged = rows.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk))).select(
+        "*",
+        F.lag(packed).over(inner).alias("_prev"),
+        (F.row_number().over(inner) == 1).alias("_opens"),
+        F.last(packed).over(whole).alias("_end"),
     )
+    ranged = ranged.withColumn("_end", F.when(F.col("_opens"), F.col("_end")))
+    if keep is not None:
+        ranged = ranged.where(F.col("_opens") | keep)
+    ranged = ranged.checkpoint()
+    earlier = Window.partitionBy(*keys).orderBy("_chunk")
+    first = ranged.where("_opens").withColumn("_prev", F.lag("_end").over(earlier))
+    if keep is not None:
+        first = first.where(keep)
+    return ranged.where("not _opens").unionByName(first).drop("_chunk", "_opens", "_end")
 
 
-def drop_unchanged(states: DataFrame, order: str = "seq") -> DataFrame:
+def drop_unchanged(states: DataFrame, order: str = "seq", chunk: int = ORDER_CHUNK) -> DataFrame:
     """Keep a state when it differs from its series' previous state in any field.
 
     Only consecutive repeats are dropped; the first state of a series is
     kept. Fields are compared exactly.
     """
-    prev = with_previous(states, STATE_FIELDS, order)
     changed = F.col("_prev").isNull() | ~F.struct(*STATE_FIELDS).eqNullSafe(F.col("_prev"))
-    return prev.filter(changed).drop("_prev")
+    return with_previous(states, STATE_FIELDS, order, chunk=chunk, keep=changed).drop("_prev")
 
 
-def direction_flips(rows: DataFrame, order: str = "seq", materialize: bool = True) -> DataFrame:
+def direction_flips(rows: DataFrame, order: str = "seq", chunk: int = ORDER_CHUNK) -> DataFrame:
     """Rows whose direction differs from the series' previous row, plus each series' first.
 
     Adds ``is_initial``. The stored direction starts at 0, so the first row
-    of a series always opens with an event.
+    of a series always opens with an event. Repeated deliveries of a row
+    flip nothing and count once.
     """
-    prev = with_previous(rows, ["direction"], order, materialize=materialize)
-    prev_dir = F.coalesce(F.col("_prev.direction"), F.lit(0))
-    return (
-        prev.withColumn("_prev_dir", prev_dir)
-        .filter(F.col("direction") != F.col("_prev_dir"))
-        .withColumn("is_initial", F.col("_prev_dir") == 0)
-        .drop("_prev_dir", "_prev")
-    )
+    before = F.coalesce(F.col("_prev.direction"), F.lit(0))
+    flips = with_previous(rows, ["direction"], order, chunk=chunk, keep=F.col("direction") != before)
+    return flips.withColumn("is_initial", before == 0).drop("_prev")
 
 
 def latest_per_series(rows: DataFrame, order: str, fields) -> DataFrame:

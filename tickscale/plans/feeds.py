@@ -46,6 +46,8 @@ from tickscale.sources.tables import (
 )
 
 DECODED_COLS = ["instrument", "scale", "offset", "msg_time", "direction", "prev_ext"]
+# What names a message of a topic, however often it is delivered.
+MESSAGE_ID = ("kafka_partition", "offset")
 FEED_EVENT_COLS = [*DECODED_COLS, "is_initial", "key"]
 
 
@@ -74,16 +76,16 @@ def encode_stored_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_overshoots(read_states(spark, tables_dir))
 
 
-def overshoot_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct good messages of the overshoot feed dump as typed rows."""
+def overshoot_feed(spark: SparkSession, tables_dir: str, distinct_on=MESSAGE_ID) -> DataFrame:
+    """Good messages of the overshoot feed dump as typed rows, repeated deliveries removed unless ``distinct_on`` is None."""
     raw = read_overshoot_messages(spark, table_path(tables_dir, "overshoot_messages"))
-    return decode_overshoots(raw).select(*DECODED_COLS, "ext", "price")
+    return decode_overshoots(raw, distinct_on).select(*DECODED_COLS, "ext", "price")
 
 
-def dchange_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct good messages of the directional-change feed dump as typed rows."""
+def dchange_feed(spark: SparkSession, tables_dir: str, distinct_on=MESSAGE_ID) -> DataFrame:
+    """Good messages of the directional-change feed dump as typed rows, repeated deliveries removed unless ``distinct_on`` is None."""
     raw = read_dchange_messages(spark, table_path(tables_dir, "dchange_messages"))
-    return decode_dchanges(raw).select(*DECODED_COLS)
+    return decode_dchanges(raw, distinct_on).select(*DECODED_COLS)
 
 
 def validate_scales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +111,8 @@ def upsert_latest(table: DataFrame | None, updates: DataFrame, order: str, field
 def latest_overshoots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of every series of the overshoot feed: its good message with the highest offset."""
     fields = ["msg_time", "direction", "prev_ext", "ext", "price"]
-    return upsert_latest(None, overshoot_feed(spark, tables_dir), "offset", fields).select(
+    feed = overshoot_feed(spark, tables_dir, distinct_on=None)
+    return upsert_latest(None, feed, "offset", fields).select(
         *DECODED_COLS, "ext", "price"
     )
 
@@ -121,7 +124,8 @@ def dchange_table_refresh(spark: SparkSession, tables_dir: str, table_dir: str |
     feed; the merged table is written to a new folder and returned.
     """
     previous = spark.read.parquet(table_dir) if table_dir else None
-    merged = upsert_latest(previous, dchange_feed(spark, tables_dir), "offset", ["msg_time", "direction", "prev_ext"])
+    feed = dchange_feed(spark, tables_dir, distinct_on=None)
+    merged = upsert_latest(previous, feed, "offset", ["msg_time", "direction", "prev_ext"])
     out = _sub(job_dir(spark, "dchange_table"), "latest_dchange")
     return write_table(merged.select(*DECODED_COLS), out)
 
@@ -170,15 +174,16 @@ def dc_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- feed builders
 
 
-def feed_events(overshoots: DataFrame, materialize: bool = True) -> DataFrame:
+def feed_events(overshoots: DataFrame) -> DataFrame:
     """Directional changes of decoded overshoot rows: one per direction flip in offset order, plus each opening."""
-    return direction_flips(overshoots, order="offset", materialize=materialize).select(*FEED_EVENT_COLS)
+    return direction_flips(overshoots, order="offset").select(*FEED_EVENT_COLS)
 
 
 def dchange_feed_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events of the overshoot feed dump, written as the keyed JSON dchange feed; returns the events."""
     raw = read_overshoot_messages(spark, table_path(tables_dir, "overshoot_messages"))
-    decoded = decode_overshoots(raw).select(*DECODED_COLS, "ext", "price", "key")
+    # a repeated delivery flips no direction, so repeats need no shuffle of their own
+    decoded = decode_overshoots(raw, distinct_on=None).select(*DECODED_COLS, "key")
     out = job_dir(spark, "dchange_feed")
     events = write_table(feed_events(decoded), _sub(out, "events"))
     write_feed(encode_dchanges(events, order="offset", time="msg_time"), _sub(out, "dchange"))
@@ -217,9 +222,8 @@ def reversal_app_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     build_overshoot_feed(spark, tables_dir, out)
     feed = read_feed(spark, _sub(out, "overshoots"))
     # the feed was written once by this run, so it holds no repeated deliveries
-    decoded = decode_overshoots(feed, distinct_on=None).select(*DECODED_COLS, "ext", "price", "key")
-    # the feed was just written, so reading it twice costs less than a checkpoint
-    events = feed_events(decoded, materialize=False).select(
+    decoded = decode_overshoots(feed, distinct_on=None).select(*DECODED_COLS, "key")
+    events = feed_events(decoded).select(
         *SERIES,
         F.col("offset").alias("seq"),
         F.col("msg_time").alias("time"),

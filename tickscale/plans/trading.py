@@ -24,7 +24,7 @@ def trades_of(events: DataFrame) -> DataFrame:
     next one and pays the spread at both ends; the trend that a series opens
     with is not traded.
     """
-    rows = with_previous(events, ["seq", "direction", "bid", "ask", "price", "is_initial"], materialize=False)
+    rows = with_previous(events, ["seq", "direction", "bid", "ask", "price", "is_initial"])
     opened = F.col("_prev")
     gain = F.when(opened["direction"] == 1, F.col("bid") - opened["ask"]).otherwise(opened["bid"] - F.col("ask"))
     return rows.where(~opened["is_initial"]).select(
