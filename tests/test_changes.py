@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tickscale.operators.changes import direction_flips, drop_unchanged, with_previous
+from tickscale.plans.feeds import upsert_latest
 
 STATES = "instrument string, scale double, seq bigint, direction int, prev_ext double, ext double, price double"
 DIRECTIONS = [1, 1, -1, -1, -1, 1, 1, -1, 1, 1, 1, -1]
@@ -30,3 +31,11 @@ def test_flips_and_changed_states_for_any_range_width(states, chunk):
     assert sorted((r.instrument, r.seq, r.is_initial) for r in direction_flips(repeated, chunk=chunk).collect()) == sorted(expected)
     kept = sorted((r.instrument, r.seq) for r in drop_unchanged(states, chunk=chunk).collect())
     assert kept == sorted((name, seq) for name, seq, _ in expected)
+
+
+def test_merging_into_a_table_of_latest_rows(spark):
+    columns = "instrument string, scale double, seq bigint, direction int"
+    stored = spark.createDataFrame([("A", 1.0, 5, 1), ("B", 1.0, 9, 1), ("C", 1.0, 2, -1)], columns)
+    updates = spark.createDataFrame([("A", 1.0, 7, -1), ("A", 1.0, 6, 1), ("B", 1.0, 8, -1), ("D", 2.0, 1, 1)], columns)
+    merged = upsert_latest(stored, updates, "seq", ["direction"])
+    assert sorted(map(tuple, merged.collect())) == [("A", 1.0, 7, -1), ("B", 1.0, 9, 1), ("C", 1.0, 2, -1), ("D", 2.0, 1, 1)]
