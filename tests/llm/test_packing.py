@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 
 from tickscale.llm.packing import pack_documents, pack_shard, sized_documents
+from tickscale.llm.token_trees import read_vocabulary, tokenizer
 
 
 def plain_packing(lengths, sources, clusters, capacity):
@@ -72,10 +73,22 @@ def test_documents_are_packed_whole(spark):
     check((((p["shard"], p["sequence"]), p["start"], p["n_tokens"], facts[p["doc_id"]][1], facts[p["doc_id"]][2]) for p in packed), 256)
 
 
+def test_pieces_hold_the_tokens_of_the_text(spark):
+    # Made-up texts: few bytes a token, and many.
+    texts = {1: "7 x; " * 3000, 2: "международный " * 700, 3: " information" * 2500}
+    docs = spark.createDataFrame([(i, "a", t) for i, t in texts.items()], "doc_id long, source string, text string")
+    held = defaultdict(int)
+    for p in pack_documents(sized_documents(docs)).collect():
+        held[p["doc_id"]] += p["n_tokens"]
+    encoding = tokenizer(read_vocabulary())
+    assert held == {i: len(encoding.encode_ordinary(t)) for i, t in texts.items()}
+
+
 def test_odd_input(spark):
     texts = spark.createDataFrame([(1, "a", None), (2, "a", ""), (3, None, "é" * 10), (4, "b", "Same  text"), (5, "c", "same text ")], "doc_id long, source string, text string")
     sized = {r["doc_id"]: r for r in sized_documents(texts).collect()}
-    assert [sized[i]["n_tokens"] for i in range(1, 6)] == [None, 0, 5, 3, 3]
+    tokens = lambda text: len(tokenizer(read_vocabulary()).encode_ordinary(text))
+    assert [sized[i]["n_tokens"] for i in range(1, 6)] == [None, 0, *map(tokens, ("é" * 10, "Same  text", "same text "))]
     assert sized[4]["cluster"] == sized[5]["cluster"] != sized[3]["cluster"]
     packed = {r["doc_id"]: r["sequence"] for r in pack_documents(sized_documents(texts)).collect()}
     assert set(packed) == {3, 4, 5} and packed[4] != packed[5]

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscale.llm.common import read_table, stored
+from tickscale.llm.token_trees import count_tokens, read_vocabulary
 
 SEQUENCE_TOKENS = 2048
-BYTES_PER_TOKEN = 4
 # Pieces that are packed together in one task.
 SHARD_PIECES = 4_000
 CLUSTER_BITS = 512
@@ -128,10 +128,15 @@ def _by_shard(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(waiting, ignore_index=True)
 
 
-def sized_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as packing input: tokens estimated from UTF-8 bytes, and clusters of texts equal but for case and white space."""
+def sized_documents(docs: DataFrame, vocabulary: bytes | None = None) -> DataFrame:
+    """``docs`` as packing input: the tokens of each text, and clusters of texts equal but for case and white space.
+
+    ``vocabulary`` is a rank file's content, by default that of ``read_vocabulary``. A null text has a null count.
+    """
     text = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
-    return docs.select(F.col("doc_id").cast("long"), "source", F.xxhash64(text).alias("cluster"), F.ceil(F.octet_length("text") / BYTES_PER_TOKEN).alias("n_tokens"))
+    rows = docs.select(F.col("doc_id").cast("long"), "source", F.xxhash64(text).alias("cluster"), "text")
+    counted = count_tokens(rows, read_vocabulary() if vocabulary is None else vocabulary)
+    return counted.select("row.doc_id", "row.source", "row.cluster", F.when(F.col("row.text").isNotNull(), F.col("n_tokens")).alias("n_tokens"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
