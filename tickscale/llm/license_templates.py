@@ -1,8 +1,9 @@
 """License detection by matching template markup against whole texts.
 
-A template is license wording with two kinds of marked regions:
+A template is license wording with three kinds of marked regions:
 
 * ``[...]`` is optional: a text may leave it out.
+* ``(...|...)`` is a choice: one of the wordings must stand there.
 * ``{a-b}`` is replaceable: any ``a`` to ``b`` words may stand there.
 
 All other words are mandatory and must match exactly, in order. Each template
@@ -28,15 +29,57 @@ REFERENCES = {
     "apache-2": "apache license version 2",
     "cc-by-nc": "cc by nc",
 }
-# Notices and openings of license texts.
+# Short notices that put a work under a license whose text stands elsewhere.
 NOTICES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software [and associated documentation files {0-3}] to deal in the software without restriction",
     "apache-2": "licensed under the apache license [version] 2 [0] [the license]",
     "cc-by-nc": "creative commons attribution noncommercial {0-4} license",
     "gpl-2": "gnu general public license [as published by the free software foundation] [either] version 2",
     "gpl-3": "gnu general public license [as published by the free software foundation] [either] version 3",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+}
+_BSD_SOURCE = """
+    redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+    [(1|a|i)] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+    [(2|b|ii)] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer
+    in the documentation and or other materials provided with the distribution
+"""
+_BSD_ADVERTISING = """
+    [(3|c|iii)] all advertising materials mentioning features or use of this software must display the following (acknowledgement|acknowledgment)
+    this product includes software developed by {1-30}
+"""
+_BSD_NAMES = """
+    [(3|4|c|d|iii|iv)] (neither the (name|names) of {1-30} nor the names of [(its|their|any|other)] contributors may|the (name|names) of {1-30} may not)
+    be used to endorse or promote products derived from this software without specific prior written permission
+"""
+_BSD_DISCLAIMER = """
+    this software is provided by {1-30} as is and any express or implied warranties including but not limited to the implied warranties of
+    merchantability and fitness for a particular purpose are disclaimed in no event shall {1-30} be liable for any direct indirect incidental
+    special exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use data or profits
+    or business interruption however caused and on any theory of liability whether in contract strict liability or tort including negligence or
+    otherwise arising in any way out of the use of this software even if advised of the possibility of such damage
+"""
+# Whole license texts, from the grant to the end of the disclaimer. Names of holders are replaceable.
+TEXTS = {
+    "mit": """
+        permission is hereby granted free of charge to any person obtaining a copy of this software [and associated documentation files] [the software]
+        to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute
+        (sublicense|sub license) and or sell copies of the software and to permit persons to whom the software is furnished to do so
+        subject to the following conditions
+        the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or substantial portions of the software
+        the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability
+        fitness for a particular purpose and (noninfringement|non infringement) in no event shall {1-30} be liable for any claim damages or other liability
+        whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software
+    """,
+    "bsd-2": _BSD_SOURCE + _BSD_DISCLAIMER,
+    "bsd-3": _BSD_SOURCE + _BSD_NAMES + _BSD_DISCLAIMER,
+    "bsd-4": _BSD_SOURCE + _BSD_ADVERTISING + _BSD_NAMES + _BSD_DISCLAIMER,
+    "isc": """
+        permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted
+        provided that the above copyright notice and this permission notice appear in all copies
+        the software is provided as is and {1-30} (disclaims|disclaim) all warranties with regard to this software including all implied warranties of
+        merchantability and fitness in no event shall {1-30} be liable for any special direct indirect or consequential damages or any damages whatsoever
+        resulting from loss of use data or profits whether in an action of contract negligence or other tortious action arising out of
+        or in connection with the use or performance of this software
+    """,
 }
 # A-Z become lower case; other ASCII characters that are neither letters nor digits become spaces.
 _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
@@ -95,13 +138,19 @@ class Automaton:
 def compile_template(markup: str) -> Automaton:
     """The automaton of a template; it has to begin with a word or an optional region of words."""
     made, opened = Automaton(), []
-    for part in re.findall(r"\[|\]|\{\d+-\d+\}|[^\s\[\]{}]+", markup):
-        if part == "[":
-            opened.append(made.last)
-        elif part == "]":
-            start, end = opened.pop(), made.last
-            made.skips[end].append(made.grow())
-            made.skips[start].append(made.last)
+    for part in re.findall(r"[\[\]()|]|\{\d+-\d+\}|[^\s\[\]{}()|]+", markup):
+        if part in "[(":
+            opened.append((made.last, []))
+        elif part == "|":
+            start, ends = opened[-1]
+            ends.append(made.last)
+            made.skips[start].append(made.grow())
+        elif part in "])":
+            start, ends = opened.pop()
+            ends += [made.last, start] if part == "]" else [made.last]
+            end = made.grow()
+            for x in ends:
+                made.skips[x].append(end)
         elif part[0] == "{":
             least, most = map(int, part[1:-1].split("-"))
             places = [made.last]
@@ -116,26 +165,29 @@ def compile_template(markup: str) -> Automaton:
                 made.words[made.last][word] = made.last + 1
                 made.grow()
     if opened:
-        raise ValueError(f"an optional region is not closed: {markup}")
+        raise ValueError(f"a region is not closed: {markup}")
     first = made.reach({0})
     if made.last in first or any(made.anything[s] is not None for s in first):
         raise ValueError(f"a template must begin with mandatory words: {markup}")
     return made
 
 
-def find_licenses(docs: DataFrame, references: dict[str, str] = REFERENCES, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """Licenses named in each text of ``docs(doc_id, text)``, over the whole text.
+def find_licenses(docs: DataFrame, references: dict[str, str] = REFERENCES, notices: dict[str, str] = NOTICES, texts: dict[str, str] = TEXTS) -> DataFrame:
+    """Licenses named or quoted in each text of ``docs(doc_id, text)``, over the whole text.
 
     Returns ``(doc_id, n_words, n_base, first_word, last_word, base_labels,
-    labels, score)``. ``n_base`` counts the places of all references,
-    ``first_word`` and ``last_word`` are the smallest and largest of them (null
-    without any). Labels are distinct, sorted and joined by commas; ``labels``
-    adds those of the notices. ``score`` is the share of the text's words that
-    lie in a match: near 1 for a license file, small for a passing mention, 0
+    notice_labels, labels, score)``. ``n_base`` counts the places of all
+    references, ``first_word`` and ``last_word`` are the smallest and largest of
+    them (null without any). Labels are distinct, sorted and joined by commas:
+    ``base_labels`` are those of the references, ``notice_labels`` those of the
+    short notices, and ``labels`` the licenses whose whole text stands there, with
+    no mandatory word changed, added or left out. What stands before or after a
+    license text is not judged. ``score`` is the share of the text's words that
+    lie in any match: near 1 for a license file, small for a passing mention, 0
     for none. Null and empty texts have no words. Repeated rows stay.
     """
-    automata = [(label, base, compile_template(x)) for base, group in ((True, references), (False, notices)) for label, x in group.items()]
-    begins: dict[bytes, list[tuple[str, bool, Automaton]]] = {}
+    automata = [(label, kind, compile_template(x)) for kind, group in enumerate((references, notices, texts)) for label, x in group.items()]
+    begins: dict[bytes, list[tuple[str, int, Automaton]]] = {}
     for item in automata:
         for word in item[2].starts():
             begins.setdefault(word, []).append(item)
@@ -143,29 +195,28 @@ def find_licenses(docs: DataFrame, references: dict[str, str] = REFERENCES, noti
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [_matched(license_words(x), begins) for x in batch.column("text").to_pylist()]
-            types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
+            types = [pa.int64()] * 4 + [pa.string()] * 3 + [pa.float64()]
             made = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(types), types)]
-            yield pa.record_batch([batch.column("doc_id"), *made], ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
+            yield pa.record_batch([batch.column("doc_id"), *made], ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "notice_labels", "labels", "score"])
 
-    schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+    schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, notice_labels string, labels string, score double"
     return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(run, schema)
 
 
-def _matched(words: list[bytes], begins: dict[bytes, list[tuple[str, bool, Automaton]]]) -> tuple:
-    places, base, labels, covered, seen = [], set(), set(), 0, 0
+def _matched(words: list[bytes], begins: dict[bytes, list[tuple[str, int, Automaton]]]) -> tuple:
+    places, labels, covered, seen = [], (set(), set(), set()), 0, 0
     for at in [] if begins.keys().isdisjoint(words) else [i for i, w in enumerate(words) if w in begins]:
-        for label, is_base, automaton in begins[words[at]]:
+        for label, kind, automaton in begins[words[at]]:
             if (end := automaton.longest(words, at)) >= 0:
-                labels.add(label)
-                if is_base:
-                    base.add(label)
+                labels[kind].add(label)
+                if kind == 0:
                     places.append(at)
                 covered += max(0, end - max(at, seen))
                 seen = max(seen, end)
     ends = (places[0], places[-1]) if places else (None, None)
-    return len(words), len(places), *ends, ",".join(sorted(base)), ",".join(sorted(labels)), covered / max(1, len(words))
+    return len(words), len(places), *ends, *(",".join(sorted(x)) for x in labels), covered / max(1, len(words))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """License references and notices in every document."""
+    """License references, notices and whole license texts in every document."""
     return find_licenses(read_table(spark, tables_dir, "documents"))
