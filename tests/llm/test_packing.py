@@ -84,6 +84,22 @@ def test_pieces_hold_the_tokens_of_the_text(spark):
     assert held == {i: len(encoding.encode_ordinary(t)) for i, t in texts.items()}
 
 
+def test_near_copies_never_share_a_sequence(spark):
+    # Made-up texts: 300 copies of one with a word changed in each, and 300 unrelated ones.
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(2000)]
+    first = draw.choices(words, k=120)
+    copies = [" ".join([*first[:at], "changed", *first[at + 1 :]]) for at in draw.choices(range(120), k=300)]
+    others = [" ".join(draw.choices(words, k=120)) for _ in range(300)]
+    rows = [(i, None, text) for i, text in enumerate(copies + others)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    sized = sized_documents(docs)
+    clusters = {r["doc_id"]: r["cluster"] for r in sized.collect()}
+    assert len({clusters[i] for i in range(300)}) == 1 and len(set(clusters.values())) == 301
+    sequences = [(p["shard"], p["sequence"]) for p in pack_documents(sized).where("doc_id < 300").collect()]
+    assert len(sequences) == len(set(sequences)) == 300
+
+
 def test_odd_input(spark):
     texts = spark.createDataFrame([(1, "a", None), (2, "a", ""), (3, None, "é" * 10), (4, "b", "Same  text"), (5, "c", "same text ")], "doc_id long, source string, text string")
     sized = {r["doc_id"]: r for r in sized_documents(texts).collect()}

@@ -14,11 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscale.llm.common import read_table, stored
-from tickscale.llm.token_trees import count_tokens, read_vocabulary
+from tickscale.llm.near_copies import WordHashes, band_keys, near_copy_clusters
+from tickscale.llm.token_trees import TokenTree, read_vocabulary, tokenizer
 
 SEQUENCE_TOKENS = 2048
 # Pieces that are packed together in one task.
@@ -129,14 +131,23 @@ def _by_shard(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def sized_documents(docs: DataFrame, vocabulary: bytes | None = None) -> DataFrame:
-    """``docs`` as packing input: the tokens of each text, and clusters of texts equal but for case and white space.
+    """``docs`` as packing input: the tokens of each text, and clusters of near copies as ``near_copies`` finds them.
 
     ``vocabulary`` is a rank file's content, by default that of ``read_vocabulary``. A null text has a null count.
     """
-    text = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
-    rows = docs.select(F.col("doc_id").cast("long"), "source", F.xxhash64(text).alias("cluster"), "text")
-    counted = count_tokens(rows, read_vocabulary() if vocabulary is None else vocabulary)
-    return counted.select("row.doc_id", "row.source", "row.cluster", F.when(F.col("row.text").isNotNull(), F.col("n_tokens")).alias("n_tokens"))
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary() if vocabulary is None else vocabulary)
+    rows = docs.select(F.col("doc_id").cast("long"), "source", "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = tokenizer(shared.value)
+        for batch in batches:
+            texts, hashes = batch.column("text").to_pylist(), WordHashes()
+            n_tokens = pa.array([None if x is None else TokenTree.of(x, encoding).total for x in texts], pa.int64())
+            keys = pa.array([band_keys(x, hashes) for x in texts], pa.list_(pa.int64()))
+            yield pa.record_batch([batch.column("doc_id"), batch.column("source"), n_tokens, keys], ["doc_id", "source", "n_tokens", "keys"])
+
+    source = rows.schema["source"].dataType.simpleString()
+    return near_copy_clusters(rows.mapInArrow(run, f"doc_id long, source {source}, n_tokens long, keys array<long>"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
