@@ -48,6 +48,10 @@ def likeness(a: np.ndarray, b: np.ndarray, fraction: float = FRACTION) -> float:
     """Estimated share of the shorter text's shingles that the longer one holds too, 0 to 1.
 
     Hashes are compared up to the bound below which both sketches are complete.
+    Against a text of over about 1000 shingles that is the fixed fraction, where a
+    short text may have no hash and then gets 0 even if the long one holds it in
+    full: in 19% of cases at 26 shingles, 1% at 72. Below about 70 shingles,
+    containment in a long text is unreliable.
     Two texts without words are alike (1); one without words is unlike any other (0).
     """
     if not len(a) or not len(b):
