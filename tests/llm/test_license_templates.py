@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tickscale.llm.license_templates import REFERENCES, compile_template, find_licenses, license_words
+from tickscale.llm.license_templates import REFERENCES, compile_template, document_licenses, find_licenses, license_words
 
 MARKUP = {
     "a b [c] d": r"a b (c )?d ",
@@ -73,16 +73,17 @@ def test_references_and_notices(spark):
     docs = spark.createDataFrame([(i % 8, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, labels string")
     found = find_licenses(docs).collect()
     n_isc = len(license_words(ISC.encode()))
-    assert [tuple(r)[:8] for r in found] == [
-        (0, 9, 2, 1, 5, "mit", "", ""),
-        (1, 200_008, 2, 200_000, 200_005, "apache-2,cc-by-nc", "", ""),
-        (2, n_isc, 0, None, None, "", "", "isc"),
-        (3, n_isc - 1, 0, None, None, "", "", ""),
-        (4, 4, 0, None, None, "", "", ""),
-        (5, 6, 0, None, None, "", "gpl-2", ""),
-        (6, 0, 0, None, None, "", "", ""),
-        (7, 0, 0, None, None, "", "", ""),
-        (0, 4, 1, 0, 0, "mit", "", ""),
+    columns = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "notice_labels", "text_labels", "labels"]
+    assert [tuple(r[c] for c in columns) for r in found] == [
+        (0, 9, 2, 1, 5, "mit", "", "", "mit"),
+        (1, 200_008, 2, 200_000, 200_005, "apache-2,cc-by-nc", "", "", "apache-2,cc-by-nc"),
+        (2, n_isc, 0, None, None, "", "", "isc", "isc"),
+        (3, n_isc - 1, 0, None, None, "", "", "", ""),
+        (4, 4, 0, None, None, "", "", "", ""),
+        (5, 6, 0, None, None, "", "gpl-2", "", "gpl-2"),
+        (6, 0, 0, None, None, "", "", "", ""),
+        (7, 0, 0, None, None, "", "", "", ""),
+        (0, 4, 1, 0, 0, "mit", "", "", "mit"),
     ]
     assert found[2]["score"] == found[8]["score"] == 1.0 and found[6]["score"] == 0.0
     assert find_licenses(docs.limit(0)).collect() == []
@@ -104,7 +105,7 @@ def test_a_license_text_counts_only_with_all_its_wording(spark):
         f"{MIT}\n\n{ISC}": "isc,mit",
     }
     found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert [r["labels"] for r in found] == list(texts.values())
+    assert [r["text_labels"] for r in found] == [r["labels"] for r in found] == list(texts.values())
 
 
 def test_references_match_a_search_for_the_phrase(spark):
@@ -120,6 +121,17 @@ def test_references_match_a_search_for_the_phrase(spark):
         assert (row["first_word"], row["last_word"]) == ((min(places), max(places)) if places else (None, None))
 
 
+def test_labels_of_the_given_documents_include_every_reference(spark, data_root):
+    texts = dict(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").collect())
+    named = 0
+    for row in document_licenses(spark, f"{data_root}/sf0.01").collect():
+        words = " ".join(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda c: c[0].lower(), texts[row["doc_id"]] or "")))
+        base = sorted(label for label, phrase in REFERENCES.items() if f" {phrase} " in f" {words} ")
+        assert row["base_labels"] == ",".join(base) and set(base) <= set(row["labels"].split(","))
+        named += bool(base)
+    assert named > 10
+
+
 def test_templates_without_a_fixed_start_are_refused():
     for markup in ("[a]", "{0-2} a", "a [b"):
         with pytest.raises(ValueError):

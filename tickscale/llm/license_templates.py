@@ -176,13 +176,13 @@ def find_licenses(docs: DataFrame, references: dict[str, str] = REFERENCES, noti
     """Licenses named or quoted in each text of ``docs(doc_id, text)``, over the whole text.
 
     Returns ``(doc_id, n_words, n_base, first_word, last_word, base_labels,
-    notice_labels, labels, score)``. ``n_base`` counts the places of all
-    references, ``first_word`` and ``last_word`` are the smallest and largest of
-    them (null without any). Labels are distinct, sorted and joined by commas:
+    labels, score, notice_labels, text_labels)``. ``n_base`` counts the places of
+    all references, ``first_word`` and ``last_word`` are the smallest and largest
+    of them (null without any). Labels are distinct, sorted and joined by commas:
     ``base_labels`` are those of the references, ``notice_labels`` those of the
-    short notices, and ``labels`` the licenses whose whole text stands there, with
-    no mandatory word changed, added or left out. What stands before or after a
-    license text is not judged. ``score`` is the share of the text's words that
+    short notices, ``text_labels`` the licenses whose whole text stands there, with
+    no mandatory word changed, added or left out, and ``labels`` all of these.
+    What stands before or after a license text is not judged. ``score`` is the share of the text's words that
     lie in any match: near 1 for a license file, small for a passing mention, 0
     for none. Null and empty texts have no words. Repeated rows stay.
     """
@@ -195,11 +195,11 @@ def find_licenses(docs: DataFrame, references: dict[str, str] = REFERENCES, noti
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [_matched(license_words(x), begins) for x in batch.column("text").to_pylist()]
-            types = [pa.int64()] * 4 + [pa.string()] * 3 + [pa.float64()]
+            types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()] + [pa.string()] * 2
             made = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(types), types)]
-            yield pa.record_batch([batch.column("doc_id"), *made], ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "notice_labels", "labels", "score"])
+            yield pa.record_batch([batch.column("doc_id"), *made], ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "notice_labels", "text_labels"])
 
-    schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, notice_labels string, labels string, score double"
+    schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, notice_labels string, text_labels string"
     return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(run, schema)
 
 
@@ -214,7 +214,8 @@ def _matched(words: list[bytes], begins: dict[bytes, list[tuple[str, int, Automa
                 covered += max(0, end - max(at, seen))
                 seen = max(seen, end)
     ends = (places[0], places[-1]) if places else (None, None)
-    return len(words), len(places), *ends, *(",".join(sorted(x)) for x in labels), covered / max(1, len(words))
+    base, notices, texts, every = (",".join(sorted(x)) for x in (*labels, set().union(*labels)))
+    return len(words), len(places), *ends, base, every, covered / max(1, len(words)), notices, texts
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
