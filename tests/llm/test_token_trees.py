@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tickscale.llm.token_trees import LEAF_CHARS, TokenTree, count_tokens, leaves_of, read_vocabulary, recount_tokens, tokenizer
+from tickscale.llm.token_trees import LEAF_CHARS, TokenTree, count_tokens, leaves_of, read_vocabulary, recount_tokens, token_ids, tokenizer
 
 PIECES = [" ", "  ", "\n", " \n ", "\t", "the", " quick", "don't", " 'll", "'s", "123", "é", "中文", " ", "!?", " ...", "a" * 40, "🙂"]
 
@@ -31,7 +31,7 @@ def test_edits_keep_the_count_exact(vocabulary):
             text, _ = tree.edit(text, start, removed, inserted, encoding)
             assert text == expected
             assert tree.total == len(encoding.encode_ordinary(text))
-            assert sum(tree.sizes) == len(text)
+            assert tree.chars[1] == len(text)
 
 
 def test_a_small_edit_reads_few_leaves(vocabulary):
@@ -42,6 +42,30 @@ def test_a_small_edit_reads_few_leaves(vocabulary):
     assert tree.edit(text, len(text) // 2, 4, "other", encoding)[1] < 4 * LEAF_CHARS
 
 
+def test_long_white_space_is_counted(vocabulary):
+    encoding = tokenizer(vocabulary)
+    for run in (" " * 5000, "\n" * 1500, " \n\t" * 900, "\u3000" * 1200, " \x1c" * 1200):
+        for text in (run, "a" + run, run + "b", f"a{run}b c{run}", f"a{run}\x1d"):
+            assert token_ids(text, encoding) == encoding.encode_ordinary(text)
+    # Beyond what the tokenizer's own matcher can take: every space is a token here, and the last goes with the word.
+    assert TokenTree.of("a" + " " * 2_000_000 + "b", encoding).total == 2_000_001
+
+
+def test_leaves_stay_small(vocabulary):
+    encoding = tokenizer(vocabulary)
+    text = "\u4e2d\u6587\uff0c\u5b57\u3002" * 20_000
+    tree = TokenTree.of(text, encoding)
+    text, read = tree.edit(text, 50_000, 1, "\u8a9e", encoding)
+    assert read < 4 * LEAF_CHARS
+    text, read = tree.edit(text, 50_000, 0, "many words " * 90_000, encoding)
+    assert read > 900_000
+    for place in (10, 50_000, 500_000, len(text) - 1):
+        text, read = tree.edit(text, place, 2, "x", encoding)
+        assert read < 4 * LEAF_CHARS
+    text, _ = tree.edit(text, 3_000, 1_000_000, "", encoding)
+    assert tree.total == len(encoding.encode_ordinary(text)) and tree.chars[1] == len(text)
+
+
 def test_rows_are_counted_with_any_columns(spark, vocabulary):
     encoding = tokenizer(vocabulary)
     rows = [
@@ -50,7 +74,7 @@ def test_rows_are_counted_with_any_columns(spark, vocabulary):
         (2, "", None, "y"), (2, "", None, "y"),
         (3, "word " * 100_000, [(-5, 0, None), (10**9, 10**9, " end")], "z"),
     ]
-    docs = spark.createDataFrame(rows, "n_tokens long, text string, edits array<struct<start:int,removed:int,inserted:string>>, sums string")
+    docs = spark.createDataFrame(rows, "n_tokens long, text string, edits array<struct<start:int,removed:int,inserted:string>>, tokens string")
     found = recount_tokens(count_tokens(docs, vocabulary), vocabulary).collect()
     expected = ["Here is a short text", "new", "", "", "word " * 100_000 + " end"]
     assert [r["text"] for r in found] == expected
