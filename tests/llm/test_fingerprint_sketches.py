@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from tickscale.llm.fingerprint_sketches import compare_texts, decoded, encoded, likeness, sketch
+from tickscale.llm.fingerprint_sketches import compare_texts, decoded, encoded, likeness, merge, sketch
 
 
 def made_words(n, seed):
@@ -30,10 +30,24 @@ def test_containment_of_a_part_in_a_long_text(size):
         assert estimate == pytest.approx(exact, abs=0.3 if size == 200 else 0.15)
 
 
+def same(a, b):
+    return a.bound == b.bound and np.array_equal(a.hashes, b.hashes)
+
+
 def test_parts_merge_into_the_sketch_of_the_whole():
     words = made_words(20_000, 3)
     parts = [sketch(" ".join(words[a:b]).encode()) for a, b in ((0, 10_000), (9_996, 20_000))]
-    assert np.array_equal(np.union1d(*parts), sketch(" ".join(words).encode()))
+    assert same(merge(*parts), sketch(" ".join(words).encode()))
+
+
+def test_short_and_long_parts_merge():
+    words = made_words(996, 5)
+    short, long = (sketch(" ".join(x).encode()) for x in (words[:100], words[96:]))
+    whole, both = sketch(" ".join(words).encode()), merge(short, long)
+    assert both.bound == long.bound and same(merge(both, whole), merge(whole, both))
+    assert np.array_equal(both.hashes[both.hashes < whole.bound], whole.hashes[whole.hashes < both.bound])
+    passage = sketch(" ".join(words[300:360]).encode())
+    assert likeness(passage, both) == likeness(passage, whole) == 1.0
 
 
 def test_rows_are_compared_with_any_columns(spark):
@@ -44,5 +58,5 @@ def test_rows_are_compared_with_any_columns(spark):
     assert [r["row"]["row"] for r in found] == [1, None, 1, 2, 3]
     assert [r["likeness"] for r in found] == [[1.0, 0.0], [1.0, 0.0], [1.0, 0.0], [0.0, 0.0], [1.0, 0.0]]
     assert found[0]["fingerprints"][0] == found[0]["fingerprints"][1] == encoded(sketch(text.encode()))
-    assert np.array_equal(decoded(found[0]["fingerprints"][0]), sketch(text.encode()))
+    assert same(decoded(found[0]["fingerprints"][0]), sketch(text.encode()))
     assert compare_texts(docs.limit(0), ["text", "fingerprints"]).collect() == []

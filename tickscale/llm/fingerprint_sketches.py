@@ -1,15 +1,17 @@
 """Document fingerprints that stay comparable between texts of very unequal length.
 
-A fingerprint retains every word-shingle hash below a fixed fraction of the
-hash range, so a longer text has a longer fingerprint, and fingerprints of
-parts can be merged. So that short texts can be told apart too, the
-``LEAST_HASHES`` smallest hashes are always retained.
+A fingerprint retains every word-shingle hash below a bound, a fixed fraction
+of the hash range, so a longer text has a longer fingerprint. So that short
+texts can be told apart too, the bound is raised until it covers the
+``LEAST_HASHES`` smallest hashes. The bound is a part of the fingerprint:
+fingerprints of parts merge into one that is complete up to the lowest bound.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +27,22 @@ LEAST_HASHES = 64
 _END = 1 << 32
 
 
-def sketch(text: bytes | None, fraction: float = FRACTION) -> np.ndarray:
-    """The retained 32-bit hashes of a text's distinct shingles, ascending.
+class Sketch(NamedTuple):
+    """All distinct shingle hashes of a text below ``bound``, ascending."""
+
+    bound: int
+    hashes: np.ndarray
+
+
+def sketch(text: bytes | None, fraction: float = FRACTION) -> Sketch:
+    """The retained 32-bit hashes of a text's distinct shingles.
 
     A-Z are lower-cased and white space only separates words. A text of fewer
     words than a shingle is one shingle; a text without words retains nothing.
     """
     words = words_of(text and text.lower())
     if not words:
-        return np.zeros(0, np.uint32)
+        return Sketch(_END, np.zeros(0, np.uint32))
     hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], dtype=np.uint64)
     length = min(SHINGLE_WORDS, len(words))
     mixed = np.full(len(words) - length + 1, length, np.uint64)
@@ -41,10 +50,20 @@ def sketch(text: bytes | None, fraction: float = FRACTION) -> np.ndarray:
         mixed = (mixed ^ hashes[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
     found = np.unique((mixed >> np.uint64(32)).astype(np.uint32))
-    return found[: max(LEAST_HASHES, int(np.searchsorted(found, fraction * _END)))]
+    if len(found) <= LEAST_HASHES:
+        return Sketch(_END, found)
+    bound = max(int(fraction * _END), int(found[LEAST_HASHES - 1]) + 1)
+    return Sketch(bound, found[: np.searchsorted(found, bound)])
+
 
+def merge(*sketches: Sketch) -> Sketch:
+    """The sketch of several parts together, with the lowest of their bounds."""
+    bound = min(x.bound for x in sketches)
+    found = np.unique(np.concatenate([x.hashes for x in sketches]))
+    return Sketch(bound, found[: np.searchsorted(found, bound)])
 
-def likeness(a: np.ndarray, b: np.ndarray, fraction: float = FRACTION) -> float:
+
+def likeness(a: Sketch, b: Sketch) -> float:
     """Estimated share of the shorter text's shingles that the longer one holds too, 0 to 1.
 
     Hashes are compared up to the bound below which both sketches are complete.
@@ -54,27 +73,22 @@ def likeness(a: np.ndarray, b: np.ndarray, fraction: float = FRACTION) -> float:
     containment in a long text is unreliable.
     Two texts without words are alike (1); one without words is unlike any other (0).
     """
-    if not len(a) or not len(b):
-        return float(len(a) == len(b))
-    bound = min(_complete_below(a, fraction), _complete_below(b, fraction))
-    a, b = a[: np.searchsorted(a, bound)], b[: np.searchsorted(b, bound)]
-    return len(np.intersect1d(a, b, assume_unique=True)) / max(1, min(len(a), len(b)))
-
-
-def _complete_below(x: np.ndarray, fraction: float) -> int:
-    if len(x) < LEAST_HASHES:
-        return _END
-    return max(int(fraction * _END), int(x[-1]) + 1)
+    if not len(a.hashes) or not len(b.hashes):
+        return float(len(a.hashes) == len(b.hashes))
+    bound = min(a.bound, b.bound)
+    one, other = (x.hashes[: np.searchsorted(x.hashes, bound)] for x in (a, b))
+    return len(np.intersect1d(one, other, assume_unique=True)) / max(1, min(len(one), len(other)))
 
 
-def encoded(x: np.ndarray) -> str:
-    """A sketch as text: base64 of its little-endian 32-bit hashes."""
-    return base64.b64encode(x.astype("<u4").tobytes()).decode()
+def encoded(x: Sketch) -> str:
+    """A sketch as text: base64 of its little-endian numbers, the bound in 64 bits and the hashes in 32."""
+    return base64.b64encode(x.bound.to_bytes(8, "little") + x.hashes.astype("<u4").tobytes()).decode()
 
 
-def decoded(fingerprint: str) -> np.ndarray:
+def decoded(fingerprint: str) -> Sketch:
     """The sketch of an encoded fingerprint."""
-    return np.frombuffer(base64.b64decode(fingerprint), "<u4")
+    data = base64.b64decode(fingerprint)
+    return Sketch(int.from_bytes(data[:8], "little"), np.frombuffer(data, "<u4", offset=8))
 
 
 def compare_texts(rows: DataFrame, columns: list[str], fraction: float = FRACTION) -> DataFrame:
@@ -83,7 +97,7 @@ def compare_texts(rows: DataFrame, columns: list[str], fraction: float = FRACTIO
     Returns ``(row, fingerprints, likeness)``: ``row`` holds the columns that
     are not texts, ``fingerprints`` one string for each of ``columns``, and
     ``likeness`` one number for each of ``columns[1:]``. Null texts count as
-    empty.
+    empty. Repeated rows stay.
     """
     rest = F.struct(*[rows[c] for c in rows.columns if c not in columns]).alias("row")
     given = rows.select(rest, *[text_bytes(c).alias(f"text_{i}") for i, c in enumerate(columns)])
@@ -94,7 +108,7 @@ def compare_texts(rows: DataFrame, columns: list[str], fraction: float = FRACTIO
             for texts in zip(*(batch.column(f"text_{i}").to_pylist() for i in range(len(columns)))):
                 sketches = [sketch(x, fraction) for x in texts]
                 prints.append([encoded(x) for x in sketches])
-                near.append([likeness(sketches[0], x, fraction) for x in sketches[1:]])
+                near.append([likeness(sketches[0], x) for x in sketches[1:]])
             made = [pa.array(prints, pa.list_(pa.string())), pa.array(near, pa.list_(pa.float64()))]
             yield pa.record_batch([batch.column("row"), *made], ["row", "fingerprints", "likeness"])
 
