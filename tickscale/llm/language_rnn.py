@@ -198,21 +198,22 @@ def _gradients(model: LanguageModel, codes: np.ndarray, target: np.ndarray) -> l
 
 
 def training_sample(docs: DataFrame, per_language: int = SAMPLE_DOCS) -> tuple[list[bytes], list[str]]:
-    """Text segments and languages of about ``per_language`` documents of each language.
+    """Text segments and languages of about ``per_language`` distinct texts of each language.
 
-    Documents are chosen by a hash of their text, at a rate that follows from
-    each language's count over all of ``docs(text, lang)``; at most
-    ``SAMPLE_SEGMENTS`` segments, spread over the whole text, come from each.
+    Texts are chosen by their hash, at a rate that follows from each language's
+    number of distinct texts in ``docs(text, lang)``, and each comes once
+    however many rows repeat it; at most ``SAMPLE_SEGMENTS`` segments, spread
+    over the whole text, come from each.
     """
-    labelled = docs.where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = docs.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("print"))
+    counts = {r["lang"]: r["count"] for r in labelled.select("lang", "print").distinct().groupBy("lang").count().collect()}
     if not counts:
         return [], []
     rates = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    chance = F.pmod("print", F.lit(1 << 30)) / float(1 << 30)
     room = F.greatest(F.length("text") - SEGMENT, F.lit(0))
     pieces = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_SEGMENTS - 1)), lambda i: F.substring("text", (room * i / (SAMPLE_SEGMENTS - 1)).cast("int") + 1, F.lit(SEGMENT)))
-    sample = labelled.where(chance < rates[F.col("lang")]).select("lang", F.explode(F.array_distinct(pieces)).alias("piece"))
+    sample = labelled.where(chance < rates[F.col("lang")]).dropDuplicates(["lang", "print"]).select("lang", F.explode(F.array_distinct(pieces)).alias("piece"))
     rows = sorted((r["lang"], r["piece"].encode()[:SEGMENT]) for r in sample.collect())
     return [piece for _, piece in rows], [lang for lang, _ in rows]
 
