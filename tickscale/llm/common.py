@@ -1,7 +1,10 @@
-"""Helpers shared by the corpus operators: stored tables and word splitting."""
+"""Helpers shared by the corpus operators: stored tables, word splitting and remembered pieces of text."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +35,32 @@ def text_bytes(column: str = "text"):
 def words_of(text: bytes | None) -> list[bytes]:
     """Words between ASCII white space (0x20, 0x09-0x0D), unchanged; none for a null text."""
     return text.split() if text else []
+
+
+# Both kinds of tokenizer used here end a token before a single space that stands between two other characters.
+_PIECE = re.compile(r"(?<=\S)(?= \S)")
+
+
+def text_pieces(text: str) -> list[str]:
+    """``text`` cut where its tokenization always has a boundary: words with the space before them, as a rule."""
+    return _PIECE.split(text)
+
+
+class PieceCache(dict):
+    """What ``make`` gives for each piece asked for. Short pieces are remembered, at most ``MOST_PIECES`` after ``trim``."""
+
+    MOST_PIECES, MOST_CHARS = 500_000, 48
+
+    def __init__(self, make: Callable[[str], object]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, piece: str) -> object:
+        made = self.make(piece)
+        if len(piece) <= self.MOST_CHARS:
+            self[piece] = made
+        return made
+
+    def trim(self) -> None:
+        if len(self) > self.MOST_PIECES:
+            self.clear()
