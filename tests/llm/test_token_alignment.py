@@ -10,8 +10,8 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tickscale.llm import token_alignment
-from tickscale.llm.token_alignment import align_documents, aligned_documents, byte_level_alphabet, document_scores, pair_counts, read_piece_model
-from tickscale.llm.token_store import read_tokenizer
+from tickscale.llm.token_alignment import align_documents, aligned_documents, document_scores, pair_counts, read_piece_model
+from tickscale.llm.token_store import byte_level_alphabet, read_tokenizer
 
 
 def plain_alignment(docs):

@@ -37,13 +37,17 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.split() if text else []
 
 
-# Both kinds of tokenizer used here end a token before a single space that stands between two other characters.
-_PIECE = re.compile(r"(?<=\S)(?= \S)")
+# Both kinds of tokenizer used here begin a token at a single space before a word.
+_PIECE = re.compile(r"(?<=[^ ])(?= \S)")
+_WIDE_SPACE = re.compile(r" (?:\s|$)|^ ")
 
 
 def text_pieces(text: str) -> list[str]:
     """``text`` cut where its tokenization always has a boundary: words with the space before them, as a rule."""
-    return _PIECE.split(text)
+    if _WIDE_SPACE.search(text):
+        return _PIECE.split(text)
+    first, *words = text.split(" ")
+    return [first, *map(" ".__add__, words)]
 
 
 class PieceCache(dict):

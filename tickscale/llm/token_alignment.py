@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscale.llm.common import PieceCache, read_table, stored, text_pieces
-from tickscale.llm.token_store import read_tokenizer
+from tickscale.llm.token_store import byte_level_alphabet, read_tokenizer
 from tickscale.llm.token_trees import PATTERN, token_ids
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -48,13 +48,6 @@ def read_piece_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def byte_level_alphabet() -> dict[str, int]:
-    """The byte behind each character of a byte-level vocabulary: printable Latin-1 stands for itself, the rest follow from U+0100."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(plain)]
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 class Aligner:
     """Tokens, groups and links of pieces of text under a byte-level tokenizer A and a sentence-piece model B."""
 

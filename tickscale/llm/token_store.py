@@ -18,9 +18,11 @@ the shard from others. Levels halve in size, so a look-up takes constant time.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,6 +42,8 @@ ID_TYPE = np.dtype("<u2")
 # A shard is closed at the first key beyond this many ids; the list of shards stays short at any corpus size.
 SHARD_IDS = 1 << 29
 READ_IDS = 1 << 22
+# A word of Latin letters and the punctuation after it, which the tokenizer takes apart from each other.
+_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 SLOT = np.dtype([("print", "<u4"), ("first", "<u4"), ("copies", "<u4")])
 _FOOTER, _MAGIC = struct.Struct("<QQQQQ"), 0x5344_4B4F_5431_0001
 _SHARDS = "path string, first_key long, last_key long, documents long, ids long"
@@ -51,13 +55,34 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+def byte_level_alphabet() -> dict[str, int]:
+    """The byte behind each character of a byte-level vocabulary: printable Latin-1 stands for itself, the rest follow from U+0100."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in set(plain)]
+    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
+
+
 @lru_cache(maxsize=1)
 def packed_ids(vocabulary: str) -> PieceCache:
-    """The packed ids of pieces of text; a worker process keeps them from task to task."""
+    """The packed ids of pieces of text; a worker process keeps them from task to task.
+
+    A plain word, with or without punctuation after it, goes straight to the
+    merges, which saves the tokenizer most of its work.
+    """
     tokenizer = Tokenizer.from_str(vocabulary)
     if tokenizer.get_vocab_size() > np.iinfo(ID_TYPE).max + 1:
         raise ValueError("the vocabulary has more ids than the file format can hold")
-    return PieceCache(lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, ID_TYPE).tobytes())
+    merges, letters = tokenizer.model, {byte: char for char, byte in byte_level_alphabet().items()}
+
+    def packed(piece: str) -> bytes:
+        if word := _WORD.fullmatch(piece):
+            parts = [x.encode().decode("latin-1").translate(letters) for x in word.groups() if x]
+            ids = [token.id for x in parts for token in merges.tokenize(x)]
+        else:
+            ids = tokenizer.encode(piece, add_special_tokens=False).ids
+        return array("H", ids).tobytes()
+
+    return PieceCache(packed)
 
 
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
