@@ -1,87 +1,140 @@
-"""Ordered scans over series: the overshoot, classic and magnitude detectors.
-
-Plan of every scan::
-
-    ticks -> valid-tick filter + mid (pushed to the scan)
-          -> explode over the groups of scales     (one row per tick and group)
-          -> hash exchange on (instrument, grp)    (the only shuffle)
-          -> sort within partitions by (instrument, grp, seq)
-          -> mapInArrow(loop)                      (constant memory per task)
-
-The recurrence is sequential within a series, so parallelism comes from the
-series. The ladder is cut into groups of ``scales_per_task`` scales: a tick
-crosses the shuffle and the JVM-to-Python boundary once per group and the
-loop applies it to every scale of the group. Small groups spread a busy
-instrument over more tasks; large groups move fewer rows. Rows stream through
-the loop in Arrow batches, so a series never has to fit in memory. Repeated
-deliveries of a tick are adjacent after the sort and are skipped inside the
-loop, which saves a separate de-duplication shuffle. AQE may coalesce small
-shuffle partitions; it never splits a hash-repartitioned partition, so a
-group of series stays in one task.
+"""Ordered scans over series: the live, classic and magnitude detectors.
+
+A detector's state after a tick depends on all ticks before it, so a series
+can't simply be cut and scanned in parallel. But two runs over the same ticks
+from different states soon agree, and from then on stay equal. Every scan is
+therefore done in three steps:
+
+1. Valid ticks are range-partitioned by ``(instrument, seq)``, the only shuffle
+   of ticks, and packed into pieces of one instrument each. Each partition is
+   scanned on the assumption that its instruments begin there, which gives a
+   start and an end state for every piece.
+2. Where a piece's start isn't the end of the piece before, the true state is
+   carried forward from there, piece by piece, until it equals the one that a
+   piece was scanned from. Chains of pieces are corrected side by side; as long
+   as wrong starts are left, another round joins two chains into one, so the
+   number of rounds grows with the logarithm of the number of partitions even
+   for a series that never agrees.
+3. All pieces are scanned from their true starts, and only this step makes rows.
+
+An instrument of any size thus spreads over many tasks. Each step writes its
+result to the checkpoint folder, so a lost executor costs one piece of work.
 """
 
 from __future__ import annotations
 
-import functools
+from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscale.functions.scales import check_scales
 from tickscale.functions.ticks import valid_ticks
-from tickscale.operators import loops
+from tickscale.operators import series
+from tickscale.operators.series import CLASSIC, LIVE, MAGNITUDE, NO_EVENT, PIECE_TICKS, SCALED_SEED, Rule, State
+from tickscale.session import job_dir
+from tickscale.sources.tables import write_table
 
-# Executors receive the loops by value, so they need no installed copy.
-cloudpickle.register_pickle_by_value(loops)
+# Executors receive the rules by value, so they need no installed copy.
+cloudpickle.register_pickle_by_value(series)
 
-ID_DDL = "instrument string, scale double, seq bigint, time timestamp"
+ID_DDL = "instrument string, scale double, seq bigint, time bigint"
 STATE_DDL = ID_DDL + ", direction int, prev_ext double, ext double, price double"
-FLAGS_DDL = ", is_event boolean, is_initial boolean, changed boolean"
-DISTANCE_DDL = ", os double, e_dist double"
-EVENT_DDL = STATE_DDL + ", is_initial boolean"
 TREND_DDL = (
-    "instrument string, scale double, start_seq bigint, start_time timestamp, direction int, "
+    "instrument string, scale double, start_seq bigint, start_time bigint, direction int, "
     "start_price double, prev_ext double, end_seq bigint, ticks bigint, final_ext double, "
     "complete boolean, initial boolean"
 )
 CLASSIC_DDL = ID_DDL + ", mode string, x_ext double, x double"
 MAGNITUDE_DDL = ID_DDL + ", direction int, prev_ext double, ext double, max_os double, ext_dist double"
+PIECE_DDL = "instrument string, first_seq bigint, seqs binary, times binary, mids binary, start binary, end binary"
+# Times leave the workers as microseconds, whatever the session's time zone.
+TIMES = ("time", "start_time", "prev_reversal_time")
+PIECE = ["instrument", "first_seq"]
 
-SEEDS = ("fixed", "scale")
 EMITS = ("all", "changed", "events", "last", "trends")
-# Scales applied per task: each tick is shuffled once per group of this many
-# scales. Four keeps a busy instrument spread over six tasks with the default
-# ladder while moving a sixth of the rows of a per-scale shuffle.
-SCALES_PER_TASK = 4
 
 
-def scale_groups(scales, scales_per_task: int = SCALES_PER_TASK) -> list[list[float]]:
-    """Cut a checked ladder into consecutive groups of ``scales_per_task`` scales."""
-    values = check_scales(scales)
-    if scales_per_task < 1:
-        raise ValueError("scales_per_task must be at least 1")
-    return [values[i : i + scales_per_task] for i in range(0, len(values), scales_per_task)]
-
-
-def group_of_scale(groups: list[list[float]]) -> F.Column:
-    """Group number of the ``scale`` column, or -1 for a usable scale outside the ladder."""
-    flat = [s for g in groups for s in g]
-    size = len(groups[0])
-    pos = F.array_position(F.array(*[F.lit(s).cast("double") for s in flat]), F.col("scale"))
-    return F.when(pos > 0, F.floor((pos - 1) / size).cast("int")).otherwise(F.lit(-1))
-
-
-def series_input(ticks: DataFrame, groups: list[list[float]], first_group: int = 0) -> DataFrame:
-    """Valid ticks, one row per group of scales, projected to what the loops read."""
-    good = valid_ticks(ticks).select("instrument", "seq", "time", "mid")
-    grp = F.explode(F.sequence(F.lit(first_group), F.lit(len(groups) - 1)))
-    return good.select("instrument", grp.alias("grp"), "seq", "time", "mid")
-
-
-def sorted_groups(rows: DataFrame, *order: str) -> DataFrame:
-    """Hash-partition by ``(instrument, grp)`` and sort each partition by them and ``order``."""
-    return rows.repartition("instrument", "grp").sortWithinPartitions("instrument", "grp", *order)
+def packed_states(states: DataFrame, scales: list[float], others: bool) -> DataFrame:
+    """``(instrument, stored)``: the states of each instrument for ``scales``, and for ``others`` that it has."""
+    fields = ("scale", "seq", "time", "price", "direction", "prev_ext", "ext")
+    grouped = states.withColumn("time", F.unix_micros("time")).groupBy("instrument").agg(F.collect_list(F.struct(*fields)).alias("states"))
+
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            packed = []
+            for found in batch.column("states").to_pylist():
+                known = {x["scale"]: State(started=True, **x) for x in found}
+                packed.append(series.pack_states([known.pop(s, State(s)) for s in scales] + (sorted(known.values()) if others else [])))
+            yield pa.record_batch([batch.column("instrument"), pa.array(packed, pa.binary())], ["instrument", "stored"])
+
+    return grouped.mapInArrow(run, "instrument string, stored binary")
+
+
+class Scan:
+    """A rule's run over all series of ``ticks`` at ``scales``, cut into pieces whose start states are true."""
+
+    def __init__(self, ticks: DataFrame, scales, rule: Rule = LIVE, initial_state: DataFrame | None = None, other_scales: bool = False, piece_ticks: int = PIECE_TICKS):
+        self.scales, self.rule = check_scales(scales), rule
+        good = valid_ticks(ticks).select("instrument", "seq", F.unix_micros("time").alias("time"), "mid")
+        dealt = good.repartitionByRange("instrument", "seq").sortWithinPartitions("instrument", "seq")
+        self.folder = job_dir(ticks.sparkSession, "scan")
+        pack = partial(series.packed_ticks, rule=rule, scales=self.scales, most=piece_ticks)
+        pieces = write_table(dealt.mapInArrow(pack, PIECE_DDL), self.folder + "/pieces")
+        self.ticks = pieces.drop("start", "end")
+        self.states = self._corrected(pieces.select(*PIECE, "start", "end"), initial_state, other_scales)
+
+    def _corrected(self, states: DataFrame, initial_state: DataFrame | None, other_scales: bool) -> DataFrame:
+        """``(instrument, first_seq, start, end)`` with true states for every piece."""
+        first = F.lit(series.pack_states([State(s) for s in self.scales]))
+        stored = None
+        if initial_state is not None:
+            stored = write_table(packed_states(initial_state, self.scales, other_scales), self.folder + "/stored")
+        order, chain_length, carry = Window.partitionBy("instrument").orderBy("first_seq"), 1, partial(series.corrected_states, rule=self.rule)
+        while True:
+            placed = states if stored is None else states.join(stored, "instrument", "left")
+            opening = first if stored is None else F.coalesce("stored", first)
+            placed = placed.withColumn("true_start", F.coalesce(F.lag("end").over(order), opening))
+            wrong = F.sum((F.col("true_start") != F.col("start")).cast("long")).over(order)
+            chains = placed.withColumn("wrong", wrong).where("wrong > 0").withColumn("chain", F.floor((F.col("wrong") - 1) / chain_length))
+            work = chains.select(*PIECE, "chain", "true_start", "start", "end").join(self.ticks, PIECE)
+            dealt = work.repartition("instrument", "chain").sortWithinPartitions("instrument", "chain", "first_seq")
+            fixed = write_table(dealt.mapInArrow(carry, "instrument string, first_seq bigint, start binary, end binary"), f"{self.folder}/states-{chain_length}")
+            if fixed.isEmpty():
+                return states
+            kept = states.join(fixed, PIECE, "left_anti")
+            states, chain_length = kept.unionByName(fixed), 2 * chain_length
+
+    def rows(self, schema: str, rows_of, together: bool = False, scales: list[float] | None = None) -> DataFrame:
+        """The rows that ``rows_of`` makes of every piece, per series or ``together`` for all of an instrument's series."""
+        names = [x.split()[0] for x in schema.split(",")]
+        emit = partial(series.emitted_together if together else series.emitted, rule=self.rule, scales=scales or self.scales, names=names, rows_of=rows_of)
+        made = self.ticks.join(self.states.select(*PIECE, "start"), PIECE).mapInArrow(emit, schema)
+        return with_timestamps(made)
+
+    def last_states(self) -> DataFrame:
+        """The state of every series after its last tick, with all fields of :class:`State`."""
+
+        def run(batches):
+            import pyarrow as pa
+
+            for batch in batches:
+                rows = [(name, *state) for name, data in zip(*(x.to_pylist() for x in batch.columns)) for state in series.unpack_states(data) if state.started]
+                if rows:
+                    yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["instrument", *State._fields])
+
+        types = {float: "double", bool: "boolean", int: "bigint"}
+        schema = "instrument string, " + ", ".join(f"{name} {types[type(value)]}" for name, value in zip(State._fields, State(1.0)))
+        ends = self.states.groupBy("instrument").agg(F.max_by("end", "first_seq").alias("end"))
+        return ends.mapInArrow(run, schema).withColumn("direction", F.col("direction").cast("int"))
+
+
+def with_timestamps(rows: DataFrame) -> DataFrame:
+    """Turn the time columns from microseconds into timestamps."""
+    return rows.withColumns({c: F.timestamp_micros(c) for c in TIMES if c in rows.columns})
 
 
 def overshoot_scan(
@@ -95,7 +148,7 @@ def overshoot_scan(
     event_seq: bool = False,
     gaps: bool = False,
     initial_state: DataFrame | None = None,
-    scales_per_task: int = SCALES_PER_TASK,
+    piece_ticks: int = PIECE_TICKS,
 ) -> DataFrame:
     """Run the live overshoot detector over every series of ``ticks``.
 
@@ -103,9 +156,13 @@ def overshoot_scan(
     skipped and repeated ``(instrument, seq)`` rows count once. Each
     instrument forms one series per scale. ``seed`` ``'fixed'`` starts every
     series with the live application's 1% seed; ``'scale'`` seeds each series
-    at its own scale. ``emit`` picks the output (see
-    :func:`tickscale.operators.loops.overshoot_loop`): every state, changed
-    states, events, the final state per series, or one row per trend.
+    at its own scale.
+
+    ``emit`` picks the output: ``all`` states, those that ``changed``, the
+    ``events`` (openings and reversals), the ``last`` state of each series, or
+    one row for each of its ``trends``. For the first three,
+    :func:`tickscale.operators.series.state_rows` tells what ``flags``,
+    ``distances``, ``event_seq`` and ``gaps`` add.
 
     ``initial_state`` (``instrument, scale, direction, prev_ext, ext, price,
     seq, time``) continues stored series instead of seeding them: a series
@@ -114,93 +171,59 @@ def overshoot_scan(
     and returns a series without new ticks unchanged; the other outputs cover
     the series of ``scales`` only.
     """
-    if seed not in SEEDS:
-        raise ValueError(f"seed must be one of {SEEDS}")
+    if seed not in ("fixed", "scale"):
+        raise ValueError("seed must be 'fixed' or 'scale'")
     if emit not in EMITS:
         raise ValueError(f"emit must be one of {EMITS}")
-    groups = scale_groups(scales, scales_per_task)
-    stateful = initial_state is not None
-    rows = series_input(ticks, groups, -1 if stateful and emit == "last" else 0)
-    if stateful:
-        if emit == "trends":
-            raise ValueError("trends start at a series' first tick and cannot resume from a stored state")
-        tick_rows = rows.select(
-            "*",
-            F.lit(1).alias("kind"),
-            F.lit(None).cast("double").alias("scale"),
-            F.lit(None).cast("int").alias("s_direction"),
-            F.lit(None).cast("double").alias("s_prev_ext"),
-            F.lit(None).cast("double").alias("s_ext"),
-            F.lit(None).cast("double").alias("s_price"),
-        )
-        state_rows = initial_state.select(
-            "instrument",
-            group_of_scale(groups).alias("grp"),
-            "seq",
-            "time",
-            F.lit(None).cast("double").alias("mid"),
-            F.lit(0).alias("kind"),
-            "scale",
-            F.col("direction").alias("s_direction"),
-            F.col("prev_ext").alias("s_prev_ext"),
-            F.col("ext").alias("s_ext"),
-            F.col("price").alias("s_price"),
-        )
-        if emit != "last":
-            state_rows = state_rows.where("grp >= 0")
-        # stored rows first, then the ticks in seq order
-        rows = sorted_groups(tick_rows.unionByName(state_rows), "kind", "seq")
-    else:
-        rows = sorted_groups(rows, "seq")
-
+    if emit == "trends" and initial_state is not None:
+        raise ValueError("trends start at a series' first tick and cannot resume from a stored state")
+    if gaps and emit != "events":
+        raise ValueError("gaps are those between events; use emit='events'")
+    if emit in ("last", "trends") and (flags or distances or event_seq):
+        raise ValueError("flags, distances and event_seq are per state; use emit='all', 'changed' or 'events'")
+    scan = Scan(ticks, scales, SCALED_SEED if seed == "scale" else LIVE, initial_state, other_scales=emit == "last", piece_ticks=piece_ticks)
     if emit == "last":
-        schema = STATE_DDL
-    elif emit == "trends":
-        schema = TREND_DDL
-    elif emit == "events" and not flags:
-        schema = EVENT_DDL
-    else:
-        schema = STATE_DDL + (FLAGS_DDL if flags else "")
-    if distances:
-        if emit not in ("all", "changed", "events"):
-            raise ValueError("distances are per state; use emit='all', 'changed' or 'events'")
-        schema += DISTANCE_DDL
-    if event_seq:
-        if emit not in ("all", "changed", "events"):
-            raise ValueError("event_seq is per state; use emit='all', 'changed' or 'events'")
-        schema += ", dc_seq bigint"
-    if gaps:
-        if emit not in ("all", "changed", "events"):
-            raise ValueError("gaps are per state; use emit='all', 'changed' or 'events'")
-        schema += ", prev_reversal_time timestamp"
-    fn = functools.partial(
-        loops.overshoot_loop,
-        groups=groups,
-        seed_scaled=seed == "scale",
-        emit=emit,
-        flags=flags,
-        distances=distances,
-        event_seq=event_seq,
-        gaps=gaps,
-        stateful=stateful,
-    )
-    return rows.mapInArrow(fn, schema)
-
-
-def classic_scan(ticks: DataFrame, scales, *, emit: str = "all", scales_per_task: int = SCALES_PER_TASK) -> DataFrame:
+        return _last_states(scan, initial_state)
+    if emit == "trends":
+        return scan.rows(TREND_DDL, series.trend_rows).unionByName(_open_trends(scan))
+    schema = STATE_DDL
+    if flags:
+        schema += ", is_event boolean, is_initial boolean, changed boolean"
+    elif emit == "events":
+        schema += ", is_initial boolean"
+    schema += ", os double, e_dist double" * distances + ", dc_seq bigint" * event_seq + ", prev_reversal_time bigint" * gaps
+    return scan.rows(schema, partial(series.state_rows, keep=emit, flags=flags, distances=distances, event_seq=event_seq, gaps=gaps))
+
+
+def _last_states(scan: Scan, initial_state: DataFrame | None) -> DataFrame:
+    columns = [x.split()[0] for x in STATE_DDL.split(",")]
+    last = with_timestamps(scan.last_states().select(*columns))
+    if initial_state is None:
+        return last
+    idle = initial_state.join(scan.states.select("instrument").distinct(), "instrument", "left_anti")
+    return last.unionByName(idle.select(*columns))
+
+
+def _open_trends(scan: Scan) -> DataFrame:
+    """The trend that each series ends in."""
+    made: dict[str, Column] = {
+        "start_seq": F.col("event_seq"), "start_time": F.timestamp_micros("event_time"), "start_price": F.col("event_price"), "end_seq": F.col("seq"),
+        "ticks": F.col("age"), "final_ext": F.col("ext"), "complete": F.lit(False), "initial": F.col("event") == series.OPENING,
+    }
+    columns = [x.split()[0] for x in TREND_DDL.split(",")]
+    return scan.last_states().where(F.col("event") != NO_EVENT).select(*[made.get(c, F.col(c)).alias(c) for c in columns])
+
+
+def classic_scan(ticks: DataFrame, scales, *, emit: str = "all", piece_ticks: int = PIECE_TICKS) -> DataFrame:
     """Run the textbook detector (inclusive threshold, no gap guard) over every series.
 
     ``emit='switches'`` keeps only the rows where the mode changed.
     """
     if emit not in ("all", "switches"):
         raise ValueError("emit must be 'all' or 'switches'")
-    groups = scale_groups(scales, scales_per_task)
-    rows = sorted_groups(series_input(ticks, groups), "seq")
-    return rows.mapInArrow(functools.partial(loops.classic_loop, groups=groups, emit=emit), CLASSIC_DDL)
+    return Scan(ticks, scales, CLASSIC, piece_ticks=piece_ticks).rows(CLASSIC_DDL, partial(series.classic_rows, keep=emit))
 
 
-def magnitude_scan(ticks: DataFrame, scales, *, scales_per_task: int = SCALES_PER_TASK) -> DataFrame:
+def magnitude_scan(ticks: DataFrame, scales, *, piece_ticks: int = PIECE_TICKS) -> DataFrame:
     """Run the older detector, which tracks the largest overshoot, over every series."""
-    groups = scale_groups(scales, scales_per_task)
-    rows = sorted_groups(series_input(ticks, groups), "seq")
-    return rows.mapInArrow(functools.partial(loops.magnitude_loop, groups=groups), MAGNITUDE_DDL)
+    return Scan(ticks, scales, MAGNITUDE, piece_ticks=piece_ticks).rows(MAGNITUDE_DDL, series.magnitude_rows)
