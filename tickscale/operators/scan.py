@@ -49,10 +49,15 @@ TREND_DDL = (
 CLASSIC_DDL = ID_DDL + ", mode string, x_ext double, x double"
 MAGNITUDE_DDL = ID_DDL + ", direction int, prev_ext double, ext double, max_os double, ext_dist double"
 PIECE_DDL = "instrument string, first_seq bigint, seqs binary, times binary, mids binary, start binary, end binary"
+CHAIN_DDL = "instrument string, chain bigint, first_seq bigint, start binary, end binary, moved boolean"
 # Times leave the workers as microseconds, whatever the session's time zone.
 TIMES = ("time", "start_time", "prev_reversal_time")
 PIECE = ["instrument", "first_seq"]
 
+# Ticks that one task sorts and packs, when there are enough for all cores.
+TASK_TICKS = 1 << 22
+# Tasks to use however few ticks there are; None for as many as there are cores.
+LEAST_TASKS = None
 EMITS = ("all", "changed", "events", "last", "trends")
 
 
@@ -80,7 +85,8 @@ class Scan:
     def __init__(self, ticks: DataFrame, scales, rule: Rule = LIVE, initial_state: DataFrame | None = None, other_scales: bool = False, piece_ticks: int = PIECE_TICKS):
         self.scales, self.rule = check_scales(scales), rule
         good = valid_ticks(ticks).select("instrument", "seq", F.unix_micros("time").alias("time"), "mid")
-        dealt = good.repartitionByRange("instrument", "seq").sortWithinPartitions("instrument", "seq")
+        parts = max(LEAST_TASKS or ticks.sparkSession.sparkContext.defaultParallelism, -(-ticks.count() // TASK_TICKS))
+        dealt = good.repartitionByRange(parts, "instrument", "seq").sortWithinPartitions("instrument", "seq")
         self.folder = job_dir(ticks.sparkSession, "scan")
         pack = partial(series.packed_ticks, rule=rule, scales=self.scales, most=piece_ticks)
         pieces = write_table(dealt.mapInArrow(pack, PIECE_DDL), self.folder + "/pieces")
@@ -97,16 +103,19 @@ class Scan:
         while True:
             placed = states if stored is None else states.join(stored, "instrument", "left")
             opening = first if stored is None else F.coalesce("stored", first)
-            placed = placed.withColumn("true_start", F.coalesce(F.lag("end").over(order), opening))
+            placed = placed.withColumn("true_start", F.coalesce(F.lag("end").over(order), opening)).withColumn("is_last", F.lead("first_seq").over(order).isNull())
             wrong = F.sum((F.col("true_start") != F.col("start")).cast("long")).over(order)
             chains = placed.withColumn("wrong", wrong).where("wrong > 0").withColumn("chain", F.floor((F.col("wrong") - 1) / chain_length))
-            work = chains.select(*PIECE, "chain", "true_start", "start", "end").join(self.ticks, PIECE)
+            work = chains.select(*PIECE, "chain", "is_last", "true_start", "start", "end").join(self.ticks, PIECE)
             dealt = work.repartition("instrument", "chain").sortWithinPartitions("instrument", "chain", "first_seq")
-            fixed = write_table(dealt.mapInArrow(carry, "instrument string, first_seq bigint, start binary, end binary"), f"{self.folder}/states-{chain_length}")
-            if fixed.isEmpty():
+            fixed = write_table(dealt.mapInArrow(carry, CHAIN_DDL), f"{self.folder}/states-{chain_length}")
+            # Only a chain that ends in other states than before can make the next piece's start wrong.
+            last = fixed.groupBy("instrument", "chain").agg(F.max_by("moved", "first_seq").alias("moved"))
+            settled = last.where("moved").isEmpty()
+            states = states.join(fixed, PIECE, "left_anti").unionByName(fixed.select(*PIECE, "start", "end"))
+            if settled:
                 return states
-            kept = states.join(fixed, PIECE, "left_anti")
-            states, chain_length = kept.unionByName(fixed), 2 * chain_length
+            chain_length *= 2
 
     def rows(self, schema: str, rows_of, together: bool = False, scales: list[float] | None = None) -> DataFrame:
         """The rows that ``rows_of`` makes of every piece, per series or ``together`` for all of an instrument's series."""

@@ -105,20 +105,21 @@ def live_search(ticks: Ticks, at: int, state: State) -> tuple[list[int], list[in
     turns, moves, reach = [], [], e * s / 100 * _SURE
     while at < n:
         block = at // BLOCK
-        gain = high[block] - e if d > 0 else e - low[block]
-        if gain < EXTEND_STEP and high[block] - e <= reach and e - low[block] <= reach:
+        lowest, highest = low[block], high[block]
+        gain = highest - e if d > 0 else e - lowest
+        # Nothing happens near the extremum, nor beyond the extremum before it.
+        if gain < EXTEND_STEP and (highest - e <= reach and e - lowest <= reach or (highest <= p < e if d > 0 else lowest >= p > e)):
             at = (block + 1) * BLOCK
             continue
         for at in range(at, min(n, (block + 1) * BLOCK)):
             x = prices[at]
             move = x - e
-            if move > reach or move < -reach:
-                ed = 100 * move / e / s
-                if 100 * (x - p) / p / s * ed < 0 and abs(ed) > 1.0:
-                    turns.append(at)
-                    d, p, e = -d, e, x
-                    reach = e * s / 100 * _SURE
-                    continue
+            # os*ed < 0 says that the price lies between the two extrema.
+            if (move > reach or move < -reach) and (p < x < e or e < x < p) and abs(100 * move / e / s) > 1.0:
+                turns.append(at)
+                d, p, e = -d, e, x
+                reach = e * s / 100 * _SURE
+                continue
             if move * d >= EXTEND_STEP:
                 moves.append(at)
                 e = x
@@ -357,20 +358,21 @@ def corrected_states(batches: Iterator[pa.RecordBatch], *, rule: Rule) -> Iterat
 
     The first piece of a chain has its true state in ``true_start``. Where a
     series' state equals the one that a piece was scanned from, its end is
-    known; only the other series are scanned again.
+    known; only the other series are scanned again. ``moved`` tells whether a
+    piece that another one follows ends in other states than before.
     """
     chain = carried = None
     for batch in batches:
         rows = []
-        for name, number, first_seq, true_start, start, end, *packed in zip(*(batch.column(c).to_pylist() for c in ("instrument", "chain", "first_seq", "true_start", "start", "end", "seqs", "times", "mids"))):
+        for name, number, first_seq, is_last, true_start, start, end, *packed in zip(*(batch.column(c).to_pylist() for c in ("instrument", "chain", "first_seq", "is_last", "true_start", "start", "end", "seqs", "times", "mids"))):
             if (name, number) != chain:
                 chain, carried = (name, number), unpack_states(true_start)
             known = dict(zip(unpack_states(start), unpack_states(end)))
             after = advance(rule, read_ticks(*packed), carried, known)
-            rows.append((name, first_seq, pack_states(carried), pack_states(after)))
+            rows.append((name, number, first_seq, pack_states(carried), pack_states(after), not is_last and pack_states(after) != end))
             carried = after
         if rows:
-            yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["instrument", "first_seq", "start", "end"])
+            yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["instrument", "chain", "first_seq", "start", "end", "moved"])
 
 
 # ---------------------------------------------------------------- output rows
