@@ -503,3 +503,29 @@ def pattern_rows(paths: list[Path]) -> Iterator[Columns]:
     named = lambda signs: np.array(["".join("+" if s > 0 else "-" for s in x) for x in signs[:, at].T.tolist()], "U")
     if len(at):
         yield {"day": days[at].astype(np.int32), "before": named(then), "after": named(now), "n": np.ones(len(at), np.int64)}
+
+
+def resumed_rows(batches: Iterator[pa.RecordBatch], *, names: list[str], rule: Rule = LIVE) -> Iterator[pa.RecordBatch]:
+    """States after all ticks that follow stored states.
+
+    Rows come by unit of work: first one with the unit's packed ``states`` and
+    ``day``, then its ticks by seq.
+    """
+    def made():
+        states, day = [], None
+        for batch in batches:
+            stored = np.flatnonzero(batch.column("states").is_valid())
+            columns = [batch.column(c).fill_null(0).to_numpy() for c in ("seq", "time", "mid")]
+            for low, high in zip([-1, *stored.tolist()], [*stored.tolist(), batch.num_rows]):
+                if low >= 0:
+                    states, day = unpack_states(batch.column("states")[low].as_py()), batch.column("day")[low].as_py()
+                if high - low <= 1:
+                    continue
+                part = [x[low + 1 : high] for x in columns]
+                fresh = np.concatenate([[True], np.diff(part[0]) != 0])
+                paths = [Path(rule, Ticks(*(x[fresh] for x in part)), state) for state in states]
+                for path in paths:
+                    yield batch.column("instrument")[high - 1].as_py(), state_rows(path) | {"scale": path.state.scale, "snapshot_day": day}
+                states = [path.end for path in paths]
+
+    return _gathered(names, made())

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickscale.functions.codecs import quote_fields
 from tickscale.functions.scales import ladder_scales, scales_array
 from tickscale.functions.ticks import distinct_ticks, mid_expr, valid_ticks
-from tickscale.operators.changes import ORDER_CHUNK, SERIES, with_previous
+from tickscale.operators.changes import ORDER_CHUNK, SERIES, utc_day, with_previous
 from tickscale.operators.scan import overshoot_scan
 from tickscale.plans.history import history_inputs
 from tickscale.plans.quotes import quotes_table
@@ -17,18 +17,23 @@ from tickscale.sources.tables import read_scale_sets, write_table
 
 
 def trades_of(events: DataFrame) -> DataFrame:
-    """One trade per trend between two reversals: ``instrument, scale, open_seq, close_seq, pnl_pct``.
+    """One trade per trend between two reversals: ``instrument, scale, open_seq, open_time, close_seq, close_time, pnl_pct``.
 
     ``events`` are stored directional changes with the ``bid`` and ``ask`` of
     their tick. A trade follows the trend from the event that starts it to the
     next one and pays the spread at both ends; the trend that a series opens
     with is not traded.
     """
-    rows = with_previous(events, ["seq", "direction", "bid", "ask", "price", "is_initial"])
+    rows = with_previous(events, ["seq", "time", "direction", "bid", "ask", "price", "is_initial"])
     opened = F.col("_prev")
     gain = F.when(opened["direction"] == 1, F.col("bid") - opened["ask"]).otherwise(opened["bid"] - F.col("ask"))
     return rows.where(~opened["is_initial"]).select(
-        *SERIES, opened["seq"].alias("open_seq"), F.col("seq").alias("close_seq"), (F.lit(100) * gain / opened["price"]).alias("pnl_pct")
+        *SERIES,
+        opened["seq"].alias("open_seq"),
+        opened["time"].alias("open_time"),
+        F.col("seq").alias("close_seq"),
+        F.col("time").alias("close_time"),
+        (F.lit(100) * gain / opened["price"]).alias("pnl_pct"),
     )
 
 
@@ -64,18 +69,57 @@ def trade_summary(trades: DataFrame, chunk: int = ORDER_CHUNK) -> DataFrame:
     )
 
 
-def reversal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trade every reversal of the tick history with its trend; writes all trades and returns each series' result."""
+def traded_reversals(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """The events of the tick history with their prices, and the trades between them, both stored below ``out``."""
     ticks, scales = history_inputs(spark, tables_dir)
-    out = job_dir(spark, "reversal_backtest")
     prices = distinct_ticks(valid_ticks(ticks)).select("instrument", "seq", "bid", "ask")
     events = write_table(overshoot_scan(ticks, scales, emit="events").join(prices, ["instrument", "seq"]), out + "/events")
-    summary = trade_summary(write_table(trades_of(events), out + "/trades"))
+    return events, write_table(trades_of(events), out + "/trades")
+
+
+def reversal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade every reversal of the tick history with its trend; writes all trades and returns each series' result."""
+    events, trades = traded_reversals(spark, tables_dir, job_dir(spark, "reversal_backtest"))
+    summary = trade_summary(trades)
     counts = {name: F.coalesce(name, F.lit(0)).alias(name) for name in ("trades", "wins")}
     joined = events.where("is_initial").select(*SERIES).join(summary, list(SERIES), "left")
     return joined.select(*[counts.get(name, F.col(name)) for name in summary.columns])
 
 
+def monday(time: str) -> Column:
+    """The Monday of a timestamp's week, in UTC."""
+    day = F.unix_date(utc_day(time))
+    return F.date_from_unix_date(day - F.pmod(day + 3, F.lit(7)))
+
+
+def chosen_scales(trades: DataFrame, tie: float = 1e-9) -> DataFrame:
+    """Each week, the scale whose earlier trades of an instrument earned most, and how its trades of that week did.
+
+    A trade is known once it is closed, so only those closed before the week
+    began count for the choice. Totals within ``tie`` of the highest are equal,
+    and the largest of their scales is taken. Running totals are kept by week, so
+    the work after one pass over the trades is small.
+    """
+    earned = F.count("*").alias("trades"), F.sum("pnl_pct").alias("pnl_pct")
+    closed = trades.groupBy(*SERIES, monday("close_time").alias("week")).agg(*earned)
+    opened = trades.groupBy(*SERIES, monday("open_time").alias("week")).agg(*earned)
+    asked = opened.select("instrument", "week").distinct().join(trades.select(*SERIES).distinct(), "instrument")
+    known = closed.withColumn("asked", F.lit(False)).unionByName(asked.withColumns({"trades": F.lit(0).cast("long"), "pnl_pct": F.lit(0.0), "asked": F.lit(True)}))
+    before = Window.partitionBy(*SERIES).orderBy(F.unix_date("week")).rangeBetween(Window.unboundedPreceding, -1)
+    past = known.select(*SERIES, "week", "asked", F.sum("trades").over(before).alias("past_trades"), F.sum("pnl_pct").over(before).alias("past_pct"))
+    past = past.where("asked and past_trades > 0")
+    best = F.max("past_pct").over(Window.partitionBy("instrument", "week"))
+    tied = past.withColumn("best", best).where(F.col("past_pct") >= F.col("best") - tie)
+    choice = tied.groupBy("instrument", "week").agg(F.max_by(F.struct("scale", "past_trades", "past_pct"), "scale").alias("chosen"))
+    made = choice.select("instrument", "week", "chosen.*").join(opened, [*SERIES, "week"], "left")
+    return made.select("instrument", "week", "scale", "past_trades", "past_pct", F.coalesce("trades", F.lit(0)).alias("trades"), F.coalesce("pnl_pct", F.lit(0.0)).alias("pnl_pct"))
+
+
+def walk_forward_scales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per instrument and week, the scale that traded best before, and its result in that week."""
+    return chosen_scales(traded_reversals(spark, tables_dir, job_dir(spark, "walk_forward_scales"))[1])
+
+
 def liquidity_at_reversals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series, mean book depth and spread of all live quotes and of those at which it reversed."""
     depth = lambda side: F.aggregate(side, F.lit(0.0), lambda total, level: total + level["liquidity"])
