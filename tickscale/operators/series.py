@@ -38,6 +38,7 @@ import pyarrow as pa
 # Smallest gain that makes a price a new extremum of the live detector.
 EXTEND_STEP = 1e-8
 BLOCK = 64
+DAY_MICROS = 86_400_000_000
 # A move below this share of a threshold can't pass it, whatever the rounding.
 _SURE = 1 - 1e-9
 NO_EVENT, OPENING, REVERSAL = 0, 1, 2
@@ -493,7 +494,7 @@ def lead_rows(paths: list[Path]) -> Iterator[Columns]:
 
 def pattern_rows(paths: list[Path]) -> Iterator[Columns]:
     """Ticks of each day, and ticks that changed the pattern of directions over all scales, with both patterns."""
-    days = paths[0].times // 86_400_000_000
+    days = paths[0].times // DAY_MICROS
     found, counts = np.unique(days, return_counts=True)
     none = np.ma.masked_all(len(found), "U1")
     yield {"day": found.astype(np.int32), "before": none, "after": none, "n": counts}
