@@ -58,7 +58,7 @@ PIECE = ["instrument", "first_seq"]
 TASK_TICKS = 1 << 22
 # Tasks to use however few ticks there are; None for as many as there are cores.
 LEAST_TASKS = None
-EMITS = ("all", "changed", "events", "last", "trends")
+EMITS = ("all", "changed", "events", "daily", "last", "trends")
 
 
 def packed_states(states: DataFrame, scales: list[float], others: bool) -> DataFrame:
@@ -168,8 +168,10 @@ def overshoot_scan(
     at its own scale.
 
     ``emit`` picks the output: ``all`` states, those that ``changed``, the
-    ``events`` (openings and reversals), the ``last`` state of each series, or
-    one row for each of its ``trends``. For the first three,
+    ``events`` (openings and reversals), the ``daily`` states, the ``last`` state
+    of each series, or one row for each of its ``trends``. Daily states are the
+    last ones of each UTC day within each piece of the history, so a day can have
+    several, of which the one with the highest seq counts. For the first four,
     :func:`tickscale.operators.series.state_rows` tells what ``flags``,
     ``distances``, ``event_seq`` and ``gaps`` add.
 
@@ -189,7 +191,7 @@ def overshoot_scan(
     if gaps and emit != "events":
         raise ValueError("gaps are those between events; use emit='events'")
     if emit in ("last", "trends") and (flags or distances or event_seq):
-        raise ValueError("flags, distances and event_seq are per state; use emit='all', 'changed' or 'events'")
+        raise ValueError("flags, distances and event_seq are per state; use emit='all', 'changed', 'events' or 'daily'")
     scan = Scan(ticks, scales, SCALED_SEED if seed == "scale" else LIVE, initial_state, other_scales=emit == "last", piece_ticks=piece_ticks)
     if emit == "last":
         return _last_states(scan, initial_state)

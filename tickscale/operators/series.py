@@ -426,15 +426,24 @@ def _array(values, rows: int) -> pa.Array:
     return pa.array(values.data, mask=values.mask) if isinstance(values, np.ma.MaskedArray) else pa.array(values)
 
 
+def last_of_days(times: np.ndarray) -> np.ndarray:
+    """Which ticks are the last of their day; as times can run backwards, such a tick may stand anywhere."""
+    last = np.zeros(len(times), bool)
+    last[len(times) - 1 - np.unique(times[::-1] // DAY_MICROS, return_index=True)[1]] = True
+    return last
+
+
 def state_rows(path: Path, *, keep: str = "all", flags: bool = False, distances: bool = False, event_seq: bool = False, gaps: bool = False) -> Columns:
-    """States after all ticks, after those that changed the state, or at events only.
+    """States after all ticks, after those that changed the state, at events only, or after the last tick of each day.
 
     ``flags`` adds whether a row is an event, an opening and a change;
     ``distances`` those of the tick from the extrema before it; ``event_seq``
     the seq of the last event; ``gaps``, for events only, the time of the event
     before if that was a reversal.
     """
-    at = {"all": np.ones(path.size, bool), "changed": path.changed, "events": path.is_event}[keep]
+    at = {"all": np.ones(path.size, bool), "changed": path.changed, "events": path.is_event}.get(keep)
+    if keep == "daily":
+        at = last_of_days(path.times)
     opening = (np.arange(path.size) == 0) & path.opens
     rows = {"seq": path.seqs[at], "time": path.times[at], "direction": path.directions[at].astype(np.int32), "prev_ext": path.prev_extrema[at], "ext": path.extrema[at], "price": path.prices[at]}
     if flags or keep == "events":

@@ -110,13 +110,10 @@ def reversal_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- risk of a reversal
 
-# Days of history before the first forecast, and how many days' worth of trust a series' forecast puts in its scale's average.
-LEARNING_DAYS, PRIOR_DAYS = 20, 4.0
-
-
-def reversal_days(ticks: DataFrame, scales) -> DataFrame:
-    """The series and days with a reversal: ``instrument, scale, day``."""
-    return overshoot_scan(ticks, scales, emit="events").where("not is_initial").select(*SERIES, utc_day("time").alias("day")).distinct()
+# Days of history before the first forecast, and how many cases' worth of trust a forecast puts in the overall share.
+LEARNING_DAYS, PRIOR_CASES = 20, 3.0
+# Classes of distance for each mean daily range, and the farthest class.
+RANGE_PARTS, FARTHEST = 8, 40
 
 
 def in_order_of_time(ticks: DataFrame) -> DataFrame:
@@ -125,30 +122,55 @@ def in_order_of_time(ticks: DataFrame) -> DataFrame:
     return last.select("instrument", F.unix_micros("time").alias("seq"), "time", "quote.*")
 
 
+def standing(mean_range) -> list:
+    """Where a series stands before a day: whether its price is past the prices at which it would reverse, whether there are any, and the distance.
+
+    A series reverses when its price has left the extremum by more than the scale
+    but not passed the extremum before it. The distance to these prices is given
+    in parts of the instrument's mean daily range.
+    """
+    away = lambda price: F.lit(100) * F.col("direction") * (F.col("ext") - F.col(price)) / F.col("ext")
+    past, possible = away("price") >= F.col("scale"), away("prev_ext") > F.col("scale")
+    distance = F.when(past, F.greatest(away("price") - F.greatest(away("prev_ext"), "scale"), F.lit(0.0))).otherwise(F.col("scale") - away("price"))
+    parts = F.floor(F.lit(RANGE_PARTS) * distance / F.greatest(mean_range, F.lit(1e-9)))
+    return [past.alias("past"), possible.alias("possible"), F.least(parts, F.lit(FARTHEST)).alias("distance")]
+
+
 def reversal_risk(ticks: DataFrame, scales, out_dir: str, learning_days: int = LEARNING_DAYS) -> DataFrame:
     """Before each day, the probability that a series reverses during it, and whether it did.
 
-    The forecast is the share of earlier days on which the series reversed, drawn
-    towards the share of all series at its scale as long as it has few days. It is
-    learned from a history in order of time, so ticks of a day or later never
-    change the day's forecast. ``ticks`` are read twice.
+    The forecast is the share of reversals among all earlier cases, of any series,
+    that stood alike before their day (:func:`standing`), drawn towards the overall
+    share where there are few. States and ranges come from a history in order of
+    time, so ticks of a day or later never change the day's forecast.
     """
-    active = write_table(valid_ticks(ticks).select("instrument", utc_day("time").alias("day")).distinct(), out_dir + "/active_days")
+    day = utc_day("time").alias("day")
+    spread = (F.lit(100) * (F.max("mid") / F.min("mid") - 1)).alias("range")
+    active = write_table(valid_ticks(ticks).groupBy("instrument", day).agg(spread, F.min(F.unix_micros("time")).alias("first")), out_dir + "/active_days")
     # One row per day of the history: few, whatever the number of ticks.
     calendar = active.select("day").distinct().withColumn("number", F.row_number().over(Window.orderBy("day")))
-    known = active.groupBy("instrument").agg(F.min("day").alias("since")).join(calendar, F.col("day") >= F.col("since"))
-    series = known.select("instrument", F.explode(scales_array(scales)).alias("scale"), "day", "number")
-    learned = reversal_days(in_order_of_time(ticks), scales).withColumn("turned", F.lit(1))
-    panel = write_table(series.join(learned, [*SERIES, "day"], "left").na.fill(0, ["turned"]), out_dir + "/days")
-    past = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    total = lambda value, *keys: F.coalesce(F.sum(value).over(past.partitionBy(*keys)), F.lit(0))
-    by_scale = panel.groupBy("scale", "number").agg(F.sum("turned").alias("turned"), F.count("*").alias("days"))
-    usual = by_scale.select("scale", "number", ((total("turned", "scale") + 0.5) / (total("days", "scale") + 1.0)).alias("usual"))
-    own = panel.select(*SERIES, "day", "number", total("turned", *SERIES).alias("turned"), total(F.lit(1), *SERIES).alias("days"))
-    forecast = own.where((F.col("number") > learning_days) & (F.col("days") > 0)).join(usual, ["scale", "number"])
-    probability = (F.col("turned") + PRIOR_DAYS * F.col("usual")) / (F.col("days") + PRIOR_DAYS)
-    reversed_ = reversal_days(ticks, scales).withColumn("reversed", F.lit(True))
-    return forecast.join(reversed_, [*SERIES, "day"], "left").select(*SERIES, "day", probability.alias("probability"), F.coalesce("reversed", F.lit(False)).alias("reversed"))
+    known = active.groupBy("instrument").agg(F.min("day").alias("since"), F.min("first").alias("opened")).join(calendar, F.col("day") >= F.col("since"))
+    earlier = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = known.join(active.select("instrument", "day", "range"), ["instrument", "day"], "left").withColumn("mean_range", F.avg("range").over(earlier.partitionBy("instrument")))
+    states = overshoot_scan(in_order_of_time(ticks), scales, emit="daily", event_seq=True)
+    state = F.struct("seq", "dc_seq", "direction", "prev_ext", "ext", "price")
+    closing = states.groupBy(*SERIES, day).agg(F.max_by(state, "seq").alias("closing"))
+    days = ranged.select("instrument", F.explode(scales_array(scales)).alias("scale"), "day", "number", "opened", "mean_range").join(closing, [*SERIES, "day"], "left")
+    event = F.col("closing.dc_seq")
+    turned = F.coalesce((event > F.col("opened")) & (utc_day(F.timestamp_micros(event)) == F.col("day")), F.lit(False)).cast("long")
+    before = F.last("closing", ignorenulls=True).over(earlier.partitionBy(*SERIES))
+    cases = days.select(*SERIES, "day", "number", "mean_range", turned.alias("turned"), before.alias("before")).where("before is not null")
+    cases = write_table(cases.select("*", "before.*").select(*SERIES, "day", "number", "turned", *standing(F.col("mean_range"))), out_dir + "/cases")
+    alike = ["past", "possible", "distance"]
+    counts = write_table(cases.groupBy(*alike, "number").agg(F.sum("turned").alias("turned"), F.count("*").alias("cases")), out_dir + "/counts")
+    so_far = lambda value, *keys: F.coalesce(F.sum(value).over(earlier.partitionBy(*keys)), F.lit(0))
+    overall = counts.groupBy("number").agg(F.sum("turned").alias("turned"), F.sum("cases").alias("cases"))
+    usual = overall.select("number", ((so_far("turned") + 0.5) / (so_far("cases") + 1.0)).alias("usual"))
+    share = (so_far("turned", *alike) + PRIOR_CASES * F.col("usual")) / (so_far("cases", *alike) + PRIOR_CASES)
+    learned = counts.join(usual, "number").select(*alike, "number", share.alias("probability"))
+    reversals = overshoot_scan(ticks, scales, emit="events").where("not is_initial").select(*SERIES, day).distinct().withColumn("reversed", F.lit(True))
+    forecast = cases.where(F.col("number") > learning_days).join(learned, [*alike, "number"])
+    return forecast.join(reversals, [*SERIES, "day"], "left").select(*SERIES, "day", "probability", F.coalesce("reversed", F.lit(False)).alias("reversed"))
 
 
 def reversal_risk_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ def current_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conflate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last state (highest seq) of each series per UTC day of the tick time."""
-    return conflate(overshoot_states(spark, tables_dir))
+    ticks, scales = history_inputs(spark, tables_dir)
+    return conflate(overshoot_scan(ticks, scales, emit="daily"))
 
 
 # ---------------------------------------------------------------- events
