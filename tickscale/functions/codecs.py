@@ -240,7 +240,7 @@ def _decode(raw: DataFrame, schema: str, fields: list[tuple[str, str]], distinct
     found = F.from_json(wrapped, f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
     lists = raw.select("kafka_partition", "offset", "key", "msg_time", F.inline(F.array(F.struct(found.alias("_found")))))
     msg = lists.select("kafka_partition", "offset", "key", "msg_time", F.when(F.size("_found") == 1, F.col("_found")[0]).alias("_j"))
-    good = F.col("_j").isNotNull() & F.col("_j.direction").isin(1, -1) & key_scale().isNotNull()
+    good = F.col("_j").isNotNull() & F.col("_j.direction").isin(1, -1)
     for name, _ in fields:
         good = good & is_finite(F.col(f"_j.{name}"))
     decoded = msg.filter(good).select(
@@ -260,8 +260,8 @@ def decode_overshoots(raw: DataFrame, distinct_on=("kafka_partition", "offset"))
     """Typed rows of good overshoot messages, one per distinct message.
 
     A message is good when its value is a JSON object with numeric scale,
-    prevExt, ext and price and a direction of 1 or -1, and its key ends in
-    a readable scale. The series comes from the key. Repeated deliveries
+    prevExt, ext and price and a direction of 1 or -1. The series comes from
+    the key; without a readable scale at its end, ``scale`` is null. Repeated deliveries
     (same ``distinct_on``) count once; in a topic dump that is
     ``(kafka_partition, offset)``, in a written feed ``(key, offset)``.
     ``distinct_on=None`` keeps every good message, for streams whose next

@@ -85,8 +85,8 @@ class Scan:
     def __init__(self, ticks: DataFrame, scales, rule: Rule = LIVE, initial_state: DataFrame | None = None, other_scales: bool = False, piece_ticks: int = PIECE_TICKS):
         self.scales, self.rule = check_scales(scales), rule
         good = valid_ticks(ticks).select("instrument", "seq", F.unix_micros("time").alias("time"), "mid")
-        parts = max(LEAST_TASKS or ticks.sparkSession.sparkContext.defaultParallelism, -(-ticks.count() // TASK_TICKS))
-        dealt = good.repartitionByRange(parts, "instrument", "seq").sortWithinPartitions("instrument", "seq")
+        self.parts = max(LEAST_TASKS or ticks.sparkSession.sparkContext.defaultParallelism, -(-ticks.count() // TASK_TICKS))
+        dealt = good.repartitionByRange(self.parts, "instrument", "seq").sortWithinPartitions("instrument", "seq")
         self.folder = job_dir(ticks.sparkSession, "scan")
         pack = partial(series.packed_ticks, rule=rule, scales=self.scales, most=piece_ticks)
         pieces = write_table(dealt.mapInArrow(pack, PIECE_DDL), self.folder + "/pieces")

@@ -51,7 +51,8 @@ def cold_starts(ticks: DataFrame, scales, chain_pieces: int = CHAIN_PIECES, **sc
         entering = runs.groupBy("instrument", "number").agg(F.collect_list(F.struct(*fields)).alias("runs"))
         since = entering.groupBy("instrument", chain).agg(F.min("number").alias("since"))
         work = pieces.select("*", chain).join(since, ["instrument", "chain"]).where("number >= since").join(entering, ["instrument", "number"], "left")
-        dealt = work.repartition("instrument", "chain").sortWithinPartitions("instrument", "chain", "number")
+        # With a number of its own, since Spark would put the few rows, which are long work, into one or two tasks.
+        dealt = work.repartition(scan.parts, "instrument", "chain").sortWithinPartitions("instrument", "chain", "number")
         found = write_table(dealt.mapInArrow(follow, RUN_DDL), f"{scan.folder}/cold-{chain_pieces}")
         finished.append(found.where("done"))
         runs = found.where("not done")

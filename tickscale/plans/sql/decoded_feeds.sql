@@ -14,7 +14,7 @@ WITH os_msgs AS (
   SELECT *, CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS doc
   FROM dc_msgs
 ), os_feed AS (
-  SELECT regexp_extract(key, '^(.*)_', 1) AS instrument,
+  SELECT CASE WHEN contains(key, '_') THEN regexp_extract(key, '^(.*)_', 1) END AS instrument,
          TRY_CAST(regexp_extract(key, '_([^_]*)$', 1) AS DOUBLE) AS scale,
          kafka_partition, "offset", msg_time,
          CAST(json_extract(doc, '$.direction') AS INTEGER) AS direction,
@@ -23,8 +23,7 @@ WITH os_msgs AS (
          CAST(json_extract(doc, '$.price') AS DOUBLE) AS price,
          key
   FROM os_docs
-  WHERE doc IS NOT NULL AND contains(key, '_')
-    AND TRY_CAST(regexp_extract(key, '_([^_]*)$', 1) AS DOUBLE) IS NOT NULL
+  WHERE doc IS NOT NULL
     AND json_type(doc, '$.direction') IN ('BIGINT', 'UBIGINT')
     AND CAST(json_extract(doc, '$.direction') AS INTEGER) IN (1, -1)
     AND json_type(doc, '$.scale') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
@@ -32,15 +31,14 @@ WITH os_msgs AS (
     AND json_type(doc, '$.ext') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
     AND json_type(doc, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
 ), dc_feed AS (
-  SELECT regexp_extract(key, '^(.*)_', 1) AS instrument,
+  SELECT CASE WHEN contains(key, '_') THEN regexp_extract(key, '^(.*)_', 1) END AS instrument,
          TRY_CAST(regexp_extract(key, '_([^_]*)$', 1) AS DOUBLE) AS scale,
          kafka_partition, "offset", msg_time,
          CAST(json_extract(doc, '$.direction') AS INTEGER) AS direction,
          CAST(json_extract(doc, '$.prevExt') AS DOUBLE) AS prev_ext,
          key
   FROM dc_docs
-  WHERE doc IS NOT NULL AND contains(key, '_')
-    AND TRY_CAST(regexp_extract(key, '_([^_]*)$', 1) AS DOUBLE) IS NOT NULL
+  WHERE doc IS NOT NULL
     AND json_type(doc, '$.direction') IN ('BIGINT', 'UBIGINT')
     AND CAST(json_extract(doc, '$.direction') AS INTEGER) IN (1, -1)
     AND json_type(doc, '$.scale') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
