@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tickscale.operators.changes import direction_flips, drop_unchanged, with_previous
+from tickscale.operators.changes import direction_flips, direction_runs, drop_unchanged, ordered_flips, with_previous
 from tickscale.plans.feeds import upsert_latest
 
 STATES = "instrument string, scale double, seq bigint, direction int, prev_ext double, ext double, price double"
@@ -39,3 +39,14 @@ def test_merging_into_a_table_of_latest_rows(spark):
     updates = spark.createDataFrame([("A", 1.0, 7, -1), ("A", 1.0, 6, 1), ("B", 1.0, 8, -1), ("D", 2.0, 1, 1)], columns)
     merged = upsert_latest(stored, updates, "seq", ["direction"])
     assert sorted(map(tuple, merged.collect())) == [("A", 1.0, 7, -1), ("B", 1.0, 9, 1), ("C", 1.0, 2, -1), ("D", 2.0, 1, 1)]
+
+
+def test_flips_of_a_feed_as_written_and_of_any_other(spark):
+    """Made-up directions; rows in order leave few runs, and rows in any other order give the same flips."""
+    made = [("A", s, i, 1 if (i // 50) % 2 == 0 else -1) for s in (0.5, 2.0) for i in range(400)]
+    schema = "instrument string, scale double, seq bigint, direction int"
+    ordered = spark.createDataFrame(made, schema).coalesce(1)
+    assert direction_runs(ordered, "seq").count() == 16
+    expected = sorted((s, i, i == 0) for s in (0.5, 2.0) for i in range(0, 400, 50))
+    for rows in (ordered, spark.createDataFrame(made[::2] + made[1::2], schema), spark.createDataFrame(made[::-1], schema)):
+        assert sorted((r.scale, r.seq, r.is_initial) for r in ordered_flips(rows).collect()) == expected

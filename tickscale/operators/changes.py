@@ -117,6 +117,41 @@ def direction_flips(rows: DataFrame, order: str = "seq", chunk: int = ORDER_CHUN
     return flips.withColumn("is_initial", before == 0).drop("_prev")
 
 
+def direction_runs(rows: DataFrame, order: str) -> DataFrame:
+    """The first row of each run of neighbouring rows with one series, one direction and a rising ``order``; ``_last`` is the run's last ``order``."""
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            places = batch.column(order).to_numpy()
+            names = batch.column("instrument").dictionary_encode().indices.fill_null(-1).to_numpy()
+            scales, directions = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("scale", "direction"))
+            new = (np.diff(places) <= 0) | np.any([x[1:] != x[:-1] for x in (names, scales, directions)], axis=0)
+            starts = np.flatnonzero(np.concatenate([[True], new]))
+            ends = np.append(starts[1:], batch.num_rows) - 1
+            yield pa.record_batch([*batch.take(pa.array(starts)).columns, pa.array(places[ends])], [*batch.schema.names, "_last"])
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    return rows.mapInArrow(run, f"{schema}, _last bigint")
+
+
+def ordered_flips(rows: DataFrame, order: str = "seq") -> DataFrame:
+    """:func:`direction_flips` for rows that lie mostly in order, such as a feed as it was written.
+
+    Only the runs of equal directions are shuffled. Where runs of a series
+    overlap, the rows are not in order, and all are compared one by one.
+    """
+    runs = with_previous(direction_runs(rows, order), ["direction", "_last"], order)
+    if not runs.where(F.col("_prev._last") >= F.col(order)).isEmpty():
+        return direction_flips(rows, order)
+    before = F.coalesce(F.col("_prev.direction"), F.lit(0))
+    return runs.where(F.col("direction") != before).withColumn("is_initial", before == 0).drop("_prev", "_last")
+
+
 def latest_per_series(rows: DataFrame, order: str, fields) -> DataFrame:
     """For each series, the row with the highest ``order``; partial aggregation applies."""
     fields = list(fields)
