@@ -124,6 +124,16 @@ class Scan:
         made = self.ticks.join(self.states.select(*PIECE, "start"), PIECE).mapInArrow(emit, schema)
         return with_timestamps(made)
 
+    def kept_states(self, keep: str, flags: bool = False, distances: bool = False, event_seq: bool = False, gaps: bool = False) -> DataFrame:
+        """The states that :func:`tickscale.operators.series.state_rows` keeps, made anew from the stored pieces whenever they are read."""
+        schema = STATE_DDL
+        if flags:
+            schema += ", is_event boolean, is_initial boolean, changed boolean"
+        elif keep == "events":
+            schema += ", is_initial boolean"
+        schema += ", os double, e_dist double" * distances + ", dc_seq bigint" * event_seq + ", prev_reversal_time bigint" * gaps
+        return self.rows(schema, partial(series.state_rows, keep=keep, flags=flags, distances=distances, event_seq=event_seq, gaps=gaps))
+
     def last_states(self) -> DataFrame:
         """The state of every series after its last tick, with all fields of :class:`State`."""
 
@@ -197,13 +207,7 @@ def overshoot_scan(
         return _last_states(scan, initial_state)
     if emit == "trends":
         return scan.rows(TREND_DDL, series.trend_rows).unionByName(_open_trends(scan))
-    schema = STATE_DDL
-    if flags:
-        schema += ", is_event boolean, is_initial boolean, changed boolean"
-    elif emit == "events":
-        schema += ", is_initial boolean"
-    schema += ", os double, e_dist double" * distances + ", dc_seq bigint" * event_seq + ", prev_reversal_time bigint" * gaps
-    return scan.rows(schema, partial(series.state_rows, keep=emit, flags=flags, distances=distances, event_seq=event_seq, gaps=gaps))
+    return scan.kept_states(emit, flags, distances, event_seq, gaps)
 
 
 def _last_states(scan: Scan, initial_state: DataFrame | None) -> DataFrame:
